@@ -62,13 +62,15 @@ def number_within_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Col
     pieces = positioned.groupBy("_part", *keys).agg(
         F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_size"))
     before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    pieces = pieces.withColumn("_offset", F.coalesce(F.sum("_size").over(before), F.lit(0)))
-    cond = positioned["_part"] == pieces["_part"]
+    pieces = pieces.select(
+        F.col("_part").alias("_piece_part"), *[F.col(k).alias(f"_piece_{k}") for k in keys],
+        "_first", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    cond = F.col("_part") == F.col("_piece_part")
     for k in keys:
-        cond = cond & positioned[k].eqNullSafe(pieces[k])
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_piece_{k}"))
     joined = positioned.join(pieces, cond, "inner")
-    rank = (joined["_pos"] - joined["_first"] + joined["_offset"] + F.lit(1)).cast("int")
-    return joined.select(*[positioned[c] for c in df.columns], rank.alias(name))
+    rank = (F.col("_pos") - F.col("_first") + F.col("_offset") + F.lit(1)).cast("int")
+    return joined.select(*df.columns, rank.alias(name))
 
 
 def previous_in_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
@@ -83,11 +85,11 @@ def previous_in_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column
     prev = numbered.select(*[F.col(k).alias(f"_pk_{k}") for k in keys],
                            (F.col("_seq") + 1).alias("_pseq"),
                            *[F.col(src).alias(out) for out, src in columns.items()])
-    cond = numbered["_seq"] == prev["_pseq"]
+    cond = F.col("_seq") == F.col("_pseq")
     for k in keys:
-        cond = cond & numbered[k].eqNullSafe(prev[f"_pk_{k}"])
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_pk_{k}"))
     joined = numbered.join(prev, cond, "inner")
-    return joined.select(*[numbered[c] for c in df.columns], *[prev[c] for c in columns])
+    return joined.select(*df.columns, *columns)
 
 
 def repeated_keys(df: DataFrame, key: str, min_rows: int = 2) -> DataFrame:
@@ -103,7 +105,7 @@ def rows_with_repeated_key(df: DataFrame, key: str) -> DataFrame:
     a key repeated on a large share of rows is neither collected nor sent to a
     single task by a window.
     """
-    return df.join(repeated_keys(df, key), on=key, how="left_semi")
+    return df.join(repeated_keys(df, key), on=key, how="left_semi").select(*df.columns)
 
 
 def one_row_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
