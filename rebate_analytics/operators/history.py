@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rebate_analytics.session import work_dir
+
 
 def _sort_cols(keys: Sequence[str], order: Sequence[Column]) -> list[Column]:
     return [F.col(k).asc_nulls_first() for k in keys] + list(order)
@@ -55,10 +57,16 @@ def number_within_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Col
     spark = df.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = _sort_cols(keys, order)
+    work_dir(spark)
+    # The positions are read twice (rows and piece offsets). Range boundaries
+    # are sampled from the input, whose order after a shuffle can differ
+    # between evaluations, so the positioned rows are checkpointed once to
+    # the shared folder and both uses read the same copy.
     positioned = (df.repartitionByRange(parts, *sort_cols)
                   .sortWithinPartitions(*sort_cols)
                   .withColumn("_part", F.spark_partition_id())
-                  .withColumn("_pos", F.monotonically_increasing_id()))
+                  .withColumn("_pos", F.monotonically_increasing_id())
+                  .checkpoint(eager=True))
     pieces = positioned.groupBy("_part", *keys).agg(
         F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_size"))
     before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
