@@ -232,7 +232,7 @@ def reused_check_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
             .where(F.col("ledger_rows") >= 2))
 
 
-DISTINCT_LINES_SQL = "(SELECT DISTINCT * FROM payout_line)"
+_DISTINCT_LINES = "(SELECT DISTINCT * FROM payout_line)"
 
 REPEATED_PAYOUT_LINES_SQL = """
 SELECT payout_line_id, count(*) AS copies,
@@ -245,7 +245,7 @@ PAYOUT_AMOUNT_MISMATCH_SQL = f"""
 SELECT payout_line_id, total_units, pay_rate, total_payout,
        CAST(round(total_units * pay_rate, 2) AS DECIMAL(20,2)) AS expected_payout,
        total_payout - CAST(round(total_units * pay_rate, 2) AS DECIMAL(20,2)) AS difference
-FROM {DISTINCT_LINES_SQL} l
+FROM {_DISTINCT_LINES} l
 WHERE total_units IS NOT NULL AND pay_rate IS NOT NULL AND total_payout IS NOT NULL
   AND total_payout <> CAST(round(total_units * pay_rate, 2) AS DECIMAL(20,2))
 """
@@ -260,7 +260,7 @@ FROM payout_line l LEFT JOIN scan_program p ON l.program_id = p.program_id AND l
 PAYOUT_RATE_MISMATCH_SQL = f"""
 SELECT l.payout_line_id, l.program_id, l.program_sk, l.pay_rate AS line_pay_rate,
        p.pay_rate AS program_pay_rate, l.pay_rate - p.pay_rate AS difference
-FROM {DISTINCT_LINES_SQL} l JOIN scan_program p
+FROM {_DISTINCT_LINES} l JOIN scan_program p
   ON l.program_id = p.program_id AND l.program_sk = p.program_sk
 WHERE l.pay_rate <> p.pay_rate
 """
@@ -268,7 +268,7 @@ WHERE l.pay_rate <> p.pay_rate
 LINES_OUTSIDE_PROGRAM_PERIOD_SQL = f"""
 SELECT l.payout_line_id, i.invoice_date, p.start_date, p.end_date,
        CASE WHEN i.invoice_date < p.start_date THEN 'before' ELSE 'after' END AS side
-FROM {DISTINCT_LINES_SQL} l
+FROM {_DISTINCT_LINES} l
 JOIN customer_invoice i ON l.invoice_id = i.invoice_id
 JOIN scan_program p ON l.program_id = p.program_id AND l.program_sk = p.program_sk
 WHERE i.invoice_date < p.start_date OR (p.end_date IS NOT NULL AND i.invoice_date > p.end_date)
@@ -283,7 +283,7 @@ WITH f AS (
          CASE WHEN i.invoice_id IS NULL THEN NULL
               ELSE NOT EXISTS (SELECT 1 FROM item_site s
                                WHERE s.item_id = l.item_id AND s.site_id = i.site_id) END AS missing_item
-  FROM {DISTINCT_LINES_SQL} l LEFT JOIN customer_invoice i ON l.invoice_id = i.invoice_id)
+  FROM {_DISTINCT_LINES} l LEFT JOIN customer_invoice i ON l.invoice_id = i.invoice_id)
 SELECT * FROM f WHERE missing_invoice OR missing_program OR coalesce(missing_item, false)
 """
 
@@ -291,7 +291,7 @@ LATE_LOADED_LINES_SQL = f"""
 WITH f AS (
   SELECT i.budget_month, l.total_payout,
          (epoch_us(l.loaded_at) - epoch_us(i.created_at)) AS delay
-  FROM {DISTINCT_LINES_SQL} l JOIN customer_invoice i ON l.invoice_id = i.invoice_id)
+  FROM {_DISTINCT_LINES} l JOIN customer_invoice i ON l.invoice_id = i.invoice_id)
 SELECT budget_month, count(*) AS late_lines, sum(total_payout) AS late_payout,
        CAST(floor(max(delay) / 86400000000) AS INTEGER) AS max_delay_days
 FROM f WHERE delay > 30 * 86400000000 GROUP BY budget_month
@@ -320,7 +320,7 @@ FROM payout_line l JOIN customer_invoice i ON l.invoice_id = i.invoice_id
 UNPAID_PAYOUT_BY_SITE_MONTH_SQL = f"""
 SELECT i.site_id, i.budget_month, count(*) AS lines, sum(l.total_units) AS units,
        sum(l.total_payout) AS payout
-FROM {DISTINCT_LINES_SQL} l JOIN customer_invoice i ON l.invoice_id = i.invoice_id
+FROM {_DISTINCT_LINES} l JOIN customer_invoice i ON l.invoice_id = i.invoice_id
 WHERE l.ledger_id IS NULL GROUP BY i.site_id, i.budget_month
 """
 
@@ -328,7 +328,7 @@ CHECK_RECONCILIATION_SQL = f"""
 WITH c AS (
   SELECT ledger_id, count(*) AS line_count, count(DISTINCT invoice_id) AS invoice_count,
          sum(total_payout) AS lines_payout
-  FROM {DISTINCT_LINES_SQL} l WHERE ledger_id IS NOT NULL GROUP BY ledger_id)
+  FROM {_DISTINCT_LINES} l WHERE ledger_id IS NOT NULL GROUP BY ledger_id)
 SELECT a.ledger_id, a.check_number, a.check_amount, coalesce(c.line_count, 0) AS line_count,
        coalesce(c.invoice_count, 0) AS invoice_count, c.lines_payout,
        a.check_amount - c.lines_payout AS difference
@@ -340,7 +340,7 @@ WITH u AS (SELECT ledger_id, check_amount, year(check_date) * 100 + month(check_
            FROM account_ledger WHERE check_cleared IS DISTINCT FROM 'Y'),
      m AS (SELECT check_month, count(*) AS checks, sum(check_amount) AS check_total FROM u GROUP BY 1),
      l AS (SELECT u.check_month, count(*) AS lines, sum(l.total_payout) AS line_payout
-           FROM {DISTINCT_LINES_SQL} l JOIN u ON l.ledger_id = u.ledger_id GROUP BY 1)
+           FROM {_DISTINCT_LINES} l JOIN u ON l.ledger_id = u.ledger_id GROUP BY 1)
 SELECT m.check_month, m.checks, m.check_total, coalesce(l.lines, 0) AS lines, l.line_payout
 FROM m LEFT JOIN l ON m.check_month = l.check_month
 """

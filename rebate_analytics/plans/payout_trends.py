@@ -164,7 +164,7 @@ def open_invoice_aging(spark: SparkSession, data_dir: str,
         .alias("payout"))
 
 
-FACTS_SQL = """(SELECT l.*, i.site_id, i.supplier_no, i.budget_month, i.invoice_date
+_FACTS = """(SELECT l.*, i.site_id, i.supplier_no, i.budget_month, i.invoice_date
   FROM (SELECT DISTINCT * FROM payout_line) l JOIN customer_invoice i ON l.invoice_id = i.invoice_id)"""
 
 CUSTOMERS_PER_SUPPLIER_MONTH_SQL = """
@@ -176,13 +176,13 @@ FROM customer_invoice GROUP BY supplier_no, budget_month
 PAYMENT_LAG_BY_SUPPLIER_SQL = f"""
 SELECT f.supplier_no, f.budget_month // 100 AS budget_year, count(*) AS paid_lines,
        avg(a.check_date - f.invoice_date) AS avg_days, max(a.check_date - f.invoice_date) AS max_days
-FROM {FACTS_SQL} f JOIN account_ledger a ON f.ledger_id = a.ledger_id
+FROM {_FACTS} f JOIN account_ledger a ON f.ledger_id = a.ledger_id
 GROUP BY 1, 2
 """
 
 PAYOUT_YEAR_OVER_YEAR_SQL = f"""
 WITH y AS (SELECT supplier_no, budget_month // 100 AS year, sum(total_payout) AS payout
-           FROM {FACTS_SQL} f GROUP BY 1, 2)
+           FROM {_FACTS} f GROUP BY 1, 2)
 SELECT y.supplier_no, y.year, y.payout, p.payout AS prior_payout,
        CASE WHEN p.payout <> 0 THEN (CAST(y.payout AS DOUBLE) - CAST(p.payout AS DOUBLE))
                                     / CAST(p.payout AS DOUBLE) END AS change_ratio
@@ -191,7 +191,7 @@ FROM y LEFT JOIN y p ON y.supplier_no IS NOT DISTINCT FROM p.supplier_no AND p.y
 
 TOP_ITEMS_PER_SUPPLIER_MONTH_SQL = f"""
 WITH s AS (SELECT supplier_no, budget_month, item_id, sum(total_payout) AS payout
-           FROM {FACTS_SQL} f GROUP BY 1, 2, 3 HAVING sum(total_payout) IS NOT NULL),
+           FROM {_FACTS} f GROUP BY 1, 2, 3 HAVING sum(total_payout) IS NOT NULL),
      r AS (SELECT *, row_number() OVER (PARTITION BY supplier_no, budget_month
                                         ORDER BY payout DESC, item_id) AS item_rank FROM s)
 SELECT supplier_no, budget_month, CAST(item_rank AS INTEGER) AS item_rank, item_id, payout
@@ -200,7 +200,7 @@ FROM r WHERE item_rank <= 5
 
 PAYOUT_RUNNING_TOTAL_SQL = f"""
 WITH m AS (SELECT supplier_no, budget_month, sum(coalesce(total_payout, 0)) AS month_payout
-           FROM {FACTS_SQL} f GROUP BY 1, 2)
+           FROM {_FACTS} f GROUP BY 1, 2)
 SELECT supplier_no, budget_month, month_payout,
        sum(month_payout) OVER (PARTITION BY supplier_no, budget_month // 100 ORDER BY budget_month
                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS year_to_date
