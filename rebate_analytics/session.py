@@ -71,3 +71,14 @@ def work_dir(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the work dir for one run of one job."""
     return f"{work_dir(spark)}/{purpose}/{uuid.uuid4().hex}"
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the running job created itself (a staging folder).
+
+    Only call this with a path made by ``fresh_path`` in the same run.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hpath, True)
