@@ -35,20 +35,34 @@ def table_path(location: str, name: str) -> str:
     return f"{location.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, location: str, name: str,
-               required: list[str] | None = None) -> DataFrame:
-    """Read one raw table from ``location`` and return its declared columns.
+# A location of the form ``catalog:<database>`` names catalog tables or views
+# ``<database>.<table>`` instead of Parquet files in a folder.
+CATALOG_PREFIX = "catalog:"
+
 
-    The file schema is checked against the declaration first, so a report fails
-    before running when an input column is missing or mistyped. Selecting the
-    declared columns lets Catalyst prune the scan to what a plan uses.
+def declared_columns(name: str, df: DataFrame, required: list[str] | None = None) -> DataFrame:
+    """Check ``df`` against the declaration of table ``name`` and return its declared columns.
+
+    A report fails before running when an input column is missing or
+    mistyped. Selecting the declared columns lets Catalyst prune the scan to
+    what a plan uses.
     """
     declared = SCHEMAS[name]
-    df = spark.read.parquet(table_path(location, name))
     check_columns(name, df.schema, declared, required)
     return df.select(*[f.name for f in declared.fields])
 
 
+def read_table(spark: SparkSession, location: str, name: str,
+               required: list[str] | None = None) -> DataFrame:
+    """Read one raw table from ``location``: a folder of ``<name>.parquet`` or ``catalog:<database>``."""
+    if location.startswith(CATALOG_PREFIX):
+        database = location[len(CATALOG_PREFIX):]
+        df = spark.table(f"{database}.{name}" if database else name)
+    else:
+        df = spark.read.parquet(table_path(location, name))
+    return declared_columns(name, df, required)
+
+
 class Tables:
     """Lazy access to the raw tables of one data folder, by table name."""
 
@@ -66,3 +80,7 @@ class Tables:
 
     def get(self, name: str) -> DataFrame:
         return getattr(self, name)
+
+    def register(self, name: str, df: DataFrame) -> None:
+        """Use ``df`` (a view, a filtered copy, a stream's batch) as table ``name``."""
+        self._cache[name] = declared_columns(name, df)
