@@ -228,3 +228,116 @@ SELECT site_id,
        count(*) AS invoices, sum(coalesce(p.payout, 0)) AS payout
 FROM o LEFT JOIN p ON o.invoice_id = p.invoice_id GROUP BY 1, 2
 """
+
+
+def supplier_rebate_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per supplier number and budget year for supplier reviews.
+
+    From the distinct payout lines of known invoices: lines and payout, the
+    payout already paid by an existing check and its share, the payout still
+    unpaid, and the mean days from invoice date to check date of paid lines.
+    A single aggregation after the join with the checks; the checks side is
+    a lookup by ``ledger_id``.
+    """
+    t = Tables(spark, data_dir)
+    checks = t.account_ledger.select("ledger_id", "check_date", F.lit(True).alias("_paid"))
+    facts = line_facts(t).join(checks, "ledger_id", "left")
+    zero = F.lit(0).cast("decimal(18,2)")
+    payout = F.coalesce(F.col("total_payout"), zero)
+    paid = F.coalesce(F.col("_paid"), F.lit(False))
+    grouped = facts.groupBy("supplier_no", _year().alias("budget_year")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(payout).alias("payout"),
+        F.sum(F.when(paid, payout).otherwise(zero)).alias("paid_payout"),
+        F.sum(F.when(~paid, payout).otherwise(zero)).alias("unpaid_payout"),
+        F.avg(F.when(paid, F.datediff("check_date", "invoice_date"))).alias("avg_days_to_pay"))
+    share = F.when(F.col("payout") != 0,
+                   F.col("paid_payout").cast("double") / F.col("payout").cast("double"))
+    return grouped.select("supplier_no", "budget_year", "lines", "payout", "paid_payout", "unpaid_payout",
+                          share.alias("paid_share"), "avg_days_to_pay")
+
+
+SUPPLIER_REBATE_SCORECARD_SQL = f"""
+WITH f AS (SELECT f.*, a.check_date, a.ledger_id IS NOT NULL AS paid
+           FROM {_FACTS} f LEFT JOIN account_ledger a ON f.ledger_id = a.ledger_id),
+     g AS (SELECT supplier_no, budget_month // 100 AS budget_year, count(*) AS lines,
+                  sum(coalesce(total_payout, 0)) AS payout,
+                  sum(CASE WHEN paid THEN coalesce(total_payout, 0) ELSE 0 END) AS paid_payout,
+                  sum(CASE WHEN NOT paid THEN coalesce(total_payout, 0) ELSE 0 END) AS unpaid_payout,
+                  avg(CASE WHEN paid THEN check_date - invoice_date END) AS avg_days_to_pay
+           FROM f GROUP BY 1, 2)
+SELECT supplier_no, budget_year, lines, payout, paid_payout, unpaid_payout,
+       CASE WHEN payout <> 0 THEN CAST(paid_payout AS DOUBLE) / CAST(payout AS DOUBLE) END AS paid_share,
+       avg_days_to_pay
+FROM g
+"""
+
+
+# Days from invoice date to check date, grouped for the payment speed histogram.
+PAY_LAG_BUCKETS = [(0, "on or before invoice"), (30, "1-30"), (60, "31-60"), (90, "61-90"), (180, "91-180")]
+PAY_LAG_OVERFLOW = "over 180"
+
+
+def payment_lag_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid payout lines per invoice site and bucket of days from invoice date to check date."""
+    t = Tables(spark, data_dir)
+    checks = t.account_ledger.select("ledger_id", "check_date")
+    paid = line_facts(t).join(checks, "ledger_id", "inner")
+    days = F.datediff("check_date", "invoice_date")
+    bucket = None
+    for upper, label in PAY_LAG_BUCKETS:
+        bucket = (F.when(days <= upper, F.lit(label)) if bucket is None
+                  else bucket.when(days <= upper, F.lit(label)))
+    bucket = bucket.otherwise(F.lit(PAY_LAG_OVERFLOW))
+    return (paid.groupBy("site_id", bucket.alias("lag_bucket"))
+            .agg(F.count(F.lit(1)).alias("lines"), F.sum("total_payout").alias("payout")))
+
+
+def allowance_vs_scan_by_item_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per item and month, case-quantity allowance amounts next to scan-rebate payout.
+
+    Allowance lines count in the month of their credit memo date; scan
+    payout lines (each once, with a known invoice) in their budget month.
+    Both sides are aggregated first and then joined on (item, month) with a
+    full outer join, so an item funded by only one program still shows.
+    """
+    t = Tables(spark, data_dir)
+    memo_month = (F.year("credit_memo_date") * 100 + F.month("credit_memo_date")).alias("month")
+    allowances = (t.allowance_line.dropDuplicates(["allowance_id", "line_no"])
+                  .join(t.allowance.select("allowance_id", memo_month), "allowance_id", "inner")
+                  .where(F.col("month").isNotNull())
+                  .groupBy("item_id", "month")
+                  .agg(F.count(F.lit(1)).alias("allowance_lines"),
+                       F.sum("total_allowance").alias("allowance_amount")))
+    scan = (line_facts(t).groupBy("item_id", F.col("budget_month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("scan_lines"), F.sum("total_payout").alias("scan_payout")))
+    out = allowances.join(scan, ["item_id", "month"], "full_outer")
+    return out.select("item_id", "month",
+                      F.coalesce("allowance_lines", F.lit(0)).alias("allowance_lines"),
+                      "allowance_amount",
+                      F.coalesce("scan_lines", F.lit(0)).alias("scan_lines"), "scan_payout")
+
+
+PAYMENT_LAG_HISTOGRAM_SQL = f"""
+WITH p AS (SELECT f.site_id, f.total_payout, a.check_date - f.invoice_date AS days
+           FROM {_FACTS} f JOIN account_ledger a ON f.ledger_id = a.ledger_id)
+SELECT site_id,
+       CASE WHEN days <= 0 THEN 'on or before invoice' WHEN days <= 30 THEN '1-30'
+            WHEN days <= 60 THEN '31-60' WHEN days <= 90 THEN '61-90' WHEN days <= 180 THEN '91-180'
+            ELSE 'over 180' END AS lag_bucket,
+       count(*) AS lines, sum(total_payout) AS payout
+FROM p GROUP BY 1, 2
+"""
+
+ALLOWANCE_VS_SCAN_BY_ITEM_MONTH_SQL = f"""
+WITH al AS (SELECT l.item_id, year(a.credit_memo_date) * 100 + month(a.credit_memo_date) AS month,
+                   count(*) AS allowance_lines, sum(l.total_allowance) AS allowance_amount
+            FROM (SELECT DISTINCT * FROM allowance_line) l JOIN allowance a ON l.allowance_id = a.allowance_id
+            WHERE a.credit_memo_date IS NOT NULL GROUP BY 1, 2),
+     sc AS (SELECT item_id, budget_month AS month, count(*) AS scan_lines, sum(total_payout) AS scan_payout
+            FROM {_FACTS} f GROUP BY 1, 2)
+SELECT coalesce(al.item_id, sc.item_id) AS item_id, coalesce(al.month, sc.month) AS month,
+       coalesce(al.allowance_lines, 0) AS allowance_lines, al.allowance_amount,
+       coalesce(sc.scan_lines, 0) AS scan_lines, sc.scan_payout
+FROM al FULL OUTER JOIN sc ON al.item_id = sc.item_id AND al.month = sc.month
+"""

@@ -9,11 +9,15 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC session time (timestamps carry no zone),
 # adaptive execution for runtime join and skew decisions, and a RocksDB state
-# store so that streaming state can outgrow executor memory.
+# store so that streaming state can outgrow executor memory. Scan splits and
+# the adaptive target for shuffle partitions are 256 MB, so a large shuffle
+# partition count set for the biggest stage is coalesced where data is small.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.streaming.stateStore.providerClass":
@@ -28,7 +32,9 @@ def build_session(master: str | None = None, app_name: str = "rebate-analytics",
     """Create (or reuse) a session with the settings the jobs expect.
 
     On a cluster, leave ``master`` unset so that spark-submit decides, and size
-    ``shuffle_partitions`` to the data (about 128-256 MB per shuffle partition).
+    ``shuffle_partitions`` for the largest shuffle (payout lines: about 256 MB
+    per partition, so several thousand at 100 TB); adaptive execution
+    coalesces the smaller shuffles.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
