@@ -25,7 +25,8 @@ def _norm(v):
     if isinstance(v, float):
         return round(v, 9)
     if isinstance(v, decimal.Decimal):
-        return v.normalize() if v == v.to_integral_value() or True else v
+        # Compare decimals by value, whatever scale each engine gives them.
+        return v.normalize()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, datetime.datetime):
