@@ -9,7 +9,7 @@ numbering spreads each fund over range partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rebate_analytics.operators.history import (
@@ -162,3 +162,58 @@ SELECT f.supplier_id, f.fund_total, CAST(coalesce(p.paid, 0) AS DECIMAL(28,2)) A
        CAST(f.fund_total - coalesce(p.paid, 0) AS DECIMAL(29,2)) AS remaining
 FROM funds f LEFT JOIN paid p ON CAST(f.supplier_id AS VARCHAR) = p.supplier_no
 """
+
+
+def supplier_fund_burn_down(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each supplier's latest fund balances against the payout its checks paid since.
+
+    The fund total of a supplier is the sum of its funds' newest rows; it
+    counts from the month of the newest of those imports. Paid payout is the
+    distinct payout lines of the supplier's invoices with an existing check,
+    per check month from that month on. One row per supplier and check month
+    with the month's paid payout, the paid total to date and what remains.
+    Everything is aggregated to (supplier, month) before the running total,
+    so the window holds one row per month.
+    """
+    t = Tables(spark, data_dir)
+    funds = (latest_fund_balance_frame(t.erp_import).where(F.col("supplier_id").isNotNull())
+             .groupBy("supplier_id")
+             .agg(F.sum("fund_amount").alias("fund_total"),
+                  F.max(F.year("created_at") * 100 + F.month("created_at")).alias("_from_month")))
+    checks = t.account_ledger.select(
+        "ledger_id", (F.year("check_date") * 100 + F.month("check_date")).alias("month"))
+    lines = one_row_per_key(t.payout_line, ["payout_line_id"]).where(F.col("ledger_id").isNotNull()) \
+        .select("invoice_id", "ledger_id", "total_payout")
+    paid = (lines.join(checks, "ledger_id", "inner")
+            .join(t.customer_invoice.select("invoice_id", "supplier_no"), "invoice_id", "inner")
+            .groupBy("supplier_no", "month").agg(F.sum("total_payout").alias("paid_in_month")))
+    joined = funds.join(paid, funds["supplier_id"].cast("string") == paid["supplier_no"], "inner") \
+        .where(F.col("month") >= F.col("_from_month"))
+    w = Window.partitionBy("supplier_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    to_date = F.sum(F.coalesce(F.col("paid_in_month"), F.lit(0).cast("decimal(28,2)"))).over(w)
+    return joined.select("supplier_id", "month", "fund_total", "paid_in_month",
+                         to_date.cast("decimal(38,2)").alias("paid_to_date"),
+                         (F.col("fund_total") - to_date).cast("decimal(38,2)").alias("remaining"))
+
+
+SUPPLIER_FUND_BURN_DOWN_SQL = f"""
+WITH {_FUND_ROWS},
+latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY fund_desc
+           ORDER BY created_at DESC NULLS LAST, import_id DESC) AS rn FROM fund) WHERE rn = 1),
+funds AS (SELECT supplier_id, sum(fund_amount) AS fund_total,
+                 max(year(created_at) * 100 + month(created_at)) AS from_month
+          FROM latest WHERE supplier_id IS NOT NULL GROUP BY supplier_id),
+paid AS (SELECT i.supplier_no, year(a.check_date) * 100 + month(a.check_date) AS month,
+                sum(l.total_payout) AS paid_in_month
+         FROM (SELECT DISTINCT * FROM payout_line) l
+         JOIN account_ledger a ON l.ledger_id = a.ledger_id
+         JOIN customer_invoice i ON l.invoice_id = i.invoice_id
+         GROUP BY 1, 2),
+j AS (SELECT f.supplier_id, p.month, f.fund_total, p.paid_in_month
+      FROM funds f JOIN paid p ON CAST(f.supplier_id AS VARCHAR) = p.supplier_no
+      WHERE p.month >= f.from_month)
+SELECT supplier_id, month, fund_total, paid_in_month,
+       sum(coalesce(paid_in_month, 0)) OVER w AS paid_to_date,
+       fund_total - sum(coalesce(paid_in_month, 0)) OVER w AS remaining
+FROM j WINDOW w AS (PARTITION BY supplier_id ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
