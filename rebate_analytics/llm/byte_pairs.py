@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import struct
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -26,20 +27,29 @@ from rebate_analytics.llm.corpus import read_corpus, ship_package
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 ID_BYTES = 4
-# Words and prefixes a worker remembers before it starts anew.
-REMEMBERED = 500_000
+# Words, prefixes and pairs a worker remembers before it forgets those not met lately.
+REMEMBERED = 400_000
 
 
-class _Words(dict):
-    """Packed ids by word, made on first use."""
+class _Memory(dict):
+    """Values made on first use. When it is full, entries not used since it last was are forgotten."""
 
-    def __init__(self, encode: Callable[[str], bytes]):
+    def __init__(self, make: Callable):
         super().__init__()
-        self.encode = encode
+        self.make = make
+        self.earlier: dict = {}
 
-    def __missing__(self, word: str) -> bytes:
-        found = self[word] = self.encode(word)
-        return found
+    def __missing__(self, key):
+        value = self.earlier.get(key)
+        if value is None:
+            value = self.make(key)
+        self[key] = value
+        return value
+
+    def forget(self) -> None:
+        if len(self) > REMEMBERED // 2:
+            self.earlier = dict(self)
+            self.clear()
 
 
 class PrefixEncoder:
@@ -49,94 +59,113 @@ class PrefixEncoder:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks))
-        self.words = _Words(lambda word: self.pack(self.encode_word(word.encode())))
+        self.words = _Memory(lambda word: self.pack(self.encode_word(word.encode())))
+        self.prefixes = _Memory(lambda prefix: self.last_token(prefix, lambda n: self.prefixes[prefix[:n]]))
         self.split = regex.compile(SPLIT)
-        self._pairs: dict[tuple[bytes, bytes], bool] = {}
-        self._whole: dict[bytes, bool] = {}
-        self._last: dict[bytes, int] = {}
-
-    def merge(self, data: bytes) -> list[bytes]:
-        """Plain byte pair merging, for the few bytes of one or two tokens."""
-        parts = [data[i:i + 1] for i in range(len(data))]
-        while len(parts) > 1:
-            rank, at = min((self.ranks.get(parts[i] + parts[i + 1], len(self.ranks)), i) for i in range(len(parts) - 1))
-            if parts[at] + parts[at + 1] not in self.ranks:
-                break
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        return parts
-
-    def fits(self, left: bytes, right: bytes) -> bool:
-        """Whether merging the bytes of two tokens gives the same two tokens."""
-        known = self._pairs.get((left, right))
-        if known is None:
-            known = self._pairs[left, right] = (
-                not self.reachable(left + right) and self.merge(left + right) == [left, right])
-        return known
-
-    def reachable(self, token: bytes) -> bool:
-        """Whether merging ever makes this entry of the vocabulary."""
-        known = self._whole.get(token)
-        if known is None:
-            known = self._whole[token] = token in self.ranks and self.merge(token) == [token]
-        return known
+        self._edges: dict[bytes, tuple | None] = {}
+        # Whether two neighbours fit, by both ids in one number. A text's start counts as an id of its own.
+        self.pairs = _Memory(self.fits)
 
-    def last_tokens(self, data: bytes, known: list[int] | None = None) -> list[int]:
-        """The length of the last token of every prefix of ``data``; ``known`` holds those of the first ones."""
-        lengths = list(known or ())
-        for end in range(len(lengths) + 1, len(data) + 1):
-            for length in range(min(end, self.longest), 0, -1):
-                start = end - length
-                token = data[start:end]
-                if token in self.ranks and self.reachable(token) and (
-                        not start or self.fits(data[start - lengths[start - 1]:start], token)):
-                    lengths.append(length)
+    def edges(self, token: bytes) -> tuple[list, list] | None:
+        """How the first and the last part of a token grow while it is merged; None if merging never makes it.
+
+        Each is a list of (part, rank of the merge that takes it up), the
+        token itself with a rank beyond all others.
+        """
+        if token not in self._edges:
+            parts = [token[i:i + 1] for i in range(len(token))]
+            first, last, end = [], [], len(self.ranks)
+            while len(parts) > 1:
+                rank, at = min((self.ranks.get(a + b, end), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
+                if rank == end:
                     break
-        return lengths
+                if at == 0:
+                    first.append((parts[0], rank))
+                if at == len(parts) - 2:
+                    last.append((parts[-1], rank))
+                parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            whole = (token, end)
+            self._edges[token] = ([*first, whole], [*last, whole]) if len(parts) == 1 else None
+        return self._edges[token]
+
+    def fits(self, pair: int) -> bool:
+        """Whether merging the bytes of two tokens gives the same two tokens.
+
+        It does unless, at some time, the parts that meet between them merge
+        before either is taken up by its own token. Of equal merges the
+        leftmost comes first. Any token that merging makes fits a text's start.
+        """
+        left, right = divmod(pair, len(self.ranks) + 1)
+        if not self.edges(self.tokens[right]) or left == len(self.ranks):
+            return bool(self.edges(self.tokens[right]))
+        left, right = self.tokens[left], self.tokens[right]
+        before, after = iter(self.edges(left)[1]), iter(self.edges(right)[0])
+        (a, a_rank), (b, b_rank) = next(before), next(after)
+        end = len(self.ranks)
+        while True:
+            across = self.ranks.get(a + b, end)
+            if across < a_rank and across <= b_rank and across < end:
+                return False
+            if a_rank == b_rank == end:
+                return True
+            if a_rank <= b_rank:
+                a, a_rank = next(before)
+            else:
+                b, b_rank = next(after)
+
+    def last_token(self, data: bytes, before: Callable[[int], int]) -> int:
+        """The id of the last token of ``data``; ``before(n)`` is that of its first ``n`` bytes."""
+        if not data:
+            return len(self.ranks)
+        for start in range(max(0, len(data) - self.longest), len(data)):
+            rank = self.ranks.get(data[start:])
+            if rank is not None and self.pairs[before(start) * (len(self.ranks) + 1) + rank]:
+                return rank
+        raise ValueError("the vocabulary lacks a single byte")
 
-    def edit(self, data: bytes, lengths: list[int], start: int, end: int, new: bytes) -> tuple[bytes, list[int]]:
+    def last_tokens(self, data: bytes, known: list[int] | None = None) -> list[int]:
+        """The id of the last token of every prefix of ``data``; ``known`` holds those of the first ones."""
+        last = list(known or ())
+        for end in range(len(last) + 1, len(data) + 1):
+            skipped = max(0, end - self.longest)
+            last.append(self.last_token(
+                data[skipped:end], lambda n: last[skipped + n - 1] if skipped + n else len(self.ranks)))
+        return last
+
+    def edit(self, data: bytes, last: list[int], start: int, end: int, new: bytes) -> tuple[bytes, list[int]]:
         """``data`` with ``new`` in place of ``[start, end)``, and its last tokens, recomputed near the edit only.
 
         A last token depends on the ``longest`` bytes before it, so once that
         many agree with the old ones behind the edit, all later ones do.
         """
         edited = data[:start] + new + data[end:]
-        shift, table, agreed = len(new) - (end - start), lengths[:start], 0
+        shift, table, agreed = len(new) - (end - start), last[:start], 0
         while len(table) < len(edited) and agreed < self.longest:
             table = self.last_tokens(edited[:len(table) + 1], table)
             old = len(table) - 1 - shift
-            same = old - end >= self.longest and lengths[old] == table[-1]
+            same = old - end >= self.longest and last[old] == table[-1]
             agreed = agreed + 1 if same else 0
-        return edited, table + lengths[len(table) - shift:]
+        return edited, table + last[len(table) - shift:]
 
     def encode_word(self, data: bytes) -> list[int]:
         """The ids of one match of the split pattern. An entry of the vocabulary is always one token."""
         if data in self.ranks:
             return [self.ranks[data]]
-        # The longest prefix seen in another word spares its part of the table.
-        lengths = []
-        if len(data) <= self.longest:
-            while (seen := self._last.get(data[:len(lengths) + 1])) and len(lengths) < len(data):
-                lengths.append(seen)
-            done = len(lengths)
-            lengths = self.last_tokens(data, lengths)
-            for end in range(done + 1, len(data) + 1):
-                self._last[data[:end]] = lengths[end - 1]
-        else:
-            lengths = self.last_tokens(data)
+        # Words share their first bytes with many others, so their prefixes are remembered.
+        last = None if len(data) <= self.longest else self.last_tokens(data)
         ids, end = [], len(data)
         while end:
-            ids.append(self.ranks[data[end - lengths[end - 1]:end]])
-            end -= lengths[end - 1]
+            ids.append(last[end - 1] if last else self.prefixes[data[:end]])
+            end -= len(self.tokens[ids[-1]])
         return ids[::-1]
 
     def pack(self, ids: list[int]) -> bytes:
-        return np.asarray(ids, dtype="<u4").tobytes()
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers; none for null."""
-        for memory in (self.words, self._last, self._pairs):
-            if len(memory) > REMEMBERED:
-                memory.clear()
+        for memory in (self.words, self.prefixes, self.pairs):
+            memory.forget()
         words = self.words
         return b"".join([words[word] for word in self.split.findall(text or "")])
 
@@ -152,8 +181,8 @@ def _encoder(rank_lines: bytes) -> PrefixEncoder:
     return PrefixEncoder({base64.b64decode(token): int(rank) for token, rank in entries})
 
 
-def _on_values(spark: SparkSession, rank_file: str, apply: Callable[[PrefixEncoder, object], bytes]):
-    """A column function that runs ``apply`` on each value with the vocabulary of ``rank_file``.
+def _on_values(spark: SparkSession, rank_file: str, kind: str, apply: Callable[[PrefixEncoder, list], object]):
+    """A column function that runs ``apply`` on lists of values with the vocabulary of ``rank_file``.
 
     The file is read where the job starts and broadcast: a vocabulary is a few megabytes at most.
     """
@@ -161,11 +190,11 @@ def _on_values(spark: SparkSession, rank_file: str, apply: Callable[[PrefixEncod
     with open(rank_file, "rb") as lines:
         shared = spark.sparkContext.broadcast(lines.read())
 
-    @F.pandas_udf("binary")
+    @F.pandas_udf(kind)
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = _encoder(shared.value)
         for values in batches:
-            yield pd.Series([apply(encoder, value) for value in values], dtype=object)
+            yield apply(encoder, values)
 
     return run
 
@@ -176,12 +205,12 @@ def encode_column(spark: SparkSession, rank_file: str, text: Column) -> Column:
     Whole texts are encoded, special tokens' names as ordinary text. Null and
     empty texts give no ids.
     """
-    return _on_values(spark, rank_file, PrefixEncoder.encode)(text)
+    return _on_values(spark, rank_file, "binary", lambda e, texts: pd.Series(map(e.encode, texts), dtype=object))(text)
 
 
 def decode_column(spark: SparkSession, rank_file: str, token_ids: Column) -> Column:
     """The bytes that packed token ids stand for. An id outside the vocabulary fails the job."""
-    return _on_values(spark, rank_file, PrefixEncoder.decode)(token_ids)
+    return _on_values(spark, rank_file, "binary", lambda e, ids: pd.Series(map(e.decode, ids), dtype=object))(token_ids)
 
 
 def tokenize_documents(docs: DataFrame, rank_file: str) -> DataFrame:
@@ -197,7 +226,14 @@ def tokenize_documents(docs: DataFrame, rank_file: str) -> DataFrame:
 def tokenized_documents(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of the text that they decode to."""
     rank_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE)
-    tokens = tokenize_documents(read_corpus(spark, sf_dir, "documents"), rank_file)
-    decoded = tokens.withColumn("decoded", decode_column(spark, rank_file, F.col("token_ids")))
-    return decoded.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
-                          F.sha2("decoded", 256).alias("decoded_sha256"))
+
+    def both_ways(encoder: PrefixEncoder, texts: pd.Series) -> pd.DataFrame:
+        ids = [encoder.encode(text) for text in texts]
+        return pd.DataFrame({"token_ids": ids, "decoded": map(encoder.decode, ids)}, dtype=object)
+
+    # One pass for both, so that each core runs one Python worker.
+    recode = _on_values(spark, rank_file, "token_ids binary, decoded binary", both_ways)
+    documents = read_corpus(spark, sf_dir, "documents").select("doc_id", recode("text").alias("coded"))
+    return documents.select(
+        "doc_id", (F.octet_length("coded.token_ids") / ID_BYTES).cast("long").alias("n_tokens"),
+        F.sha2("coded.token_ids", 256).alias("ids_sha256"), F.sha2("coded.decoded", 256).alias("decoded_sha256"))
