@@ -81,11 +81,11 @@ def near_links(fingerprints: DataFrame, radius: int = RADIUS) -> DataFrame:
     """Links (``a``, ``b``) that connect all distinct ``fingerprint`` values within ``radius`` bits of each other."""
     counts = [F.bit_count(F.shiftright("fingerprint", QUARTER_BITS * q).bitwiseAND(F.lit((1 << QUARTER_BITS) - 1)))
               for q in range(QUARTERS)]
-    # Slices come from a hash, so that a full tile is never gathered to be cut.
-    total = fingerprints.count()
-    slices = max(1, -(-total // (TILE * 32)))
-    tiles = stored(fingerprints.groupBy(F.array(*counts).alias("tile"), F.pmod(F.xxhash64("fingerprint"), F.lit(slices)).alias("slice"))
-                   .agg(F.collect_list("fingerprint").alias("values")))
+    tiled = fingerprints.withColumn("tile", F.array(*counts))
+    # There are at most 17 ** 4 tiles. Slices come from a hash, so that a full tile is never gathered to be cut.
+    sizes = tiled.groupBy("tile").agg(F.ceil(F.count(F.lit(1)) / TILE).alias("slices"))
+    sliced = tiled.join(F.broadcast(sizes), "tile").withColumn("slice", F.pmod(F.xxhash64("fingerprint"), "slices"))
+    tiles = stored(sliced.groupBy("tile", "slice").agg(F.collect_list("fingerprint").alias("values")))
     steps = F.array(*[F.array(*map(F.lit, d)) for d in nearby_counts(radius)])
     wanted = tiles.select(F.col("tile").alias("from_tile"), F.col("slice").alias("from_slice"),
                           F.col("values").alias("left_values"), F.explode(steps).alias("step"))
