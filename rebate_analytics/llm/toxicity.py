@@ -59,12 +59,14 @@ def train_ftrl(rows: list[np.ndarray], labels: list[int]) -> tuple[np.ndarray, n
     flat = np.concatenate([*rows, np.empty(0, np.uint32)])
     names, counts = np.unique(flat, return_counts=True)
     names = names[counts >= MIN_DOCUMENTS]
-    # The last place holds the bias, which every document has.
-    z, n = np.zeros(len(names) + 1), np.zeros(len(names) + 1)
+    z, n = np.zeros(len(names)), np.zeros(len(names))
+    # The bias is the share of toxic documents and isn't trained, so that a text without any sign gets that score.
+    share = (sum(labels) + 0.1) / (len(labels) + 1)
+    bias = float(np.log(share / (1 - share)))
     known = []
     for row in rows:
         at = np.minimum(np.searchsorted(names, row), max(len(names) - 1, 0))
-        known.append(np.append(at[names[at] == row] if len(names) else at[:0], len(names)))
+        known.append(at[names[at] == row] if len(names) else at[:0])
 
     def weights(at) -> np.ndarray:
         shrunk = np.sign(z[at]) * np.maximum(np.abs(z[at]) - L1, 0)
@@ -73,13 +75,13 @@ def train_ftrl(rows: list[np.ndarray], labels: list[int]) -> tuple[np.ndarray, n
     for _ in range(PASSES):
         for at, label in zip(known, labels):
             w = weights(at)
-            error = 1 / (1 + np.exp(-np.clip(w.sum(), -35, 35))) - label
+            error = 1 / (1 + np.exp(-np.clip(bias + w.sum(), -35, 35))) - label
             squares = n[at] + error * error
             z[at] += error - (np.sqrt(squares) - np.sqrt(n[at])) / ALPHA * w
             n[at] = squares
     w = weights(slice(None))
-    used = np.flatnonzero(w[:-1])
-    return names[used], w[used], float(w[-1])
+    used = np.flatnonzero(w)
+    return names[used], w[used], bias
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -> tuple[np.ndarray, np.ndarray, float]:
@@ -109,11 +111,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUM
     rows = texts.mapInPandas(features, "doc_id long, toxic int, features binary")
     shuffled = rows.repartition(1).sortWithinPartitions(hash_key(F.lit(1), "doc_id"), "toxic", "features")
     model = shuffled.mapInPandas(train, "names binary, weights binary, bias double").first()
+    if model is None:
+        return train_ftrl([], [])
     return np.frombuffer(model["names"], "<u4"), np.frombuffer(model["weights"]), model["bias"]
 
 
 def toxicity_column(spark: SparkSession, model: tuple[np.ndarray, np.ndarray, float], text: Column) -> Column:
-    """The probability that a text is toxic, from its whole length; null and empty texts get the model's base rate."""
+    """The probability that a text is toxic, from its whole length; null and empty texts get the share of toxic training documents."""
     ship_package(spark)
     shared = spark.sparkContext.broadcast(model)
 
