@@ -28,7 +28,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 ID_BYTES = 4
 # Words, prefixes and pairs a worker remembers before it forgets those not met lately.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 
 
 class _Memory(dict):

@@ -45,7 +45,7 @@ _hashes = _Hashes()
 
 def hashed_features(text: str | None) -> np.ndarray:
     """The 30-bit hashes of a text's words, word pairs and skip pairs, repeats included; none for null."""
-    if len(_hashes) > 500_000:
+    if len(_hashes) > 200_000:
         _hashes.clear()
     words = WORDS.findall((text or "").lower())
     ids = np.fromiter(map(_hashes.__getitem__, words), dtype=np.uint64, count=len(words))
@@ -57,8 +57,10 @@ def hashed_features(text: str | None) -> np.ndarray:
 def train_ftrl(rows: list[np.ndarray], labels: list[int]) -> tuple[np.ndarray, np.ndarray, float]:
     """Non-zero weights by feature, in feature order, and the bias, from the distinct features of each document."""
     flat = np.concatenate([*rows, np.empty(0, np.uint32)])
-    names, counts = np.unique(flat, return_counts=True)
-    names = names[counts >= MIN_DOCUMENTS]
+    flat.sort()
+    # In sorted order, a feature of enough documents has itself that many places later.
+    names = np.unique(flat[MIN_DOCUMENTS - 1:][flat[MIN_DOCUMENTS - 1:] == flat[:len(flat) - MIN_DOCUMENTS + 1]])
+    del flat
     z, n = np.zeros(len(names)), np.zeros(len(names))
     # The bias is the share of toxic documents and isn't trained, so that a text without any sign gets that score.
     share = (sum(labels) + 0.1) / (len(labels) + 1)
@@ -66,7 +68,7 @@ def train_ftrl(rows: list[np.ndarray], labels: list[int]) -> tuple[np.ndarray, n
     known = []
     for row in rows:
         at = np.minimum(np.searchsorted(names, row), max(len(names) - 1, 0))
-        known.append(at[names[at] == row] if len(names) else at[:0])
+        known.append((at[names[at] == row] if len(names) else at[:0]).astype(np.int32))
 
     def weights(at) -> np.ndarray:
         shrunk = np.sign(z[at]) * np.maximum(np.abs(z[at]) - L1, 0)
