@@ -81,20 +81,6 @@ def approval_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return approval_wide_frame(approval).select("allowance_id", *cols)
 
 
-def status_of_wide_row() -> Column:
-    """Workflow status of one wide row, from its one decision per role."""
-    def dec(role):
-        return F.col(role_columns(role)[0])
-    expr = None
-    for role in reversed(APPROVAL_ROLES):
-        cond, label = dec(role) == F.lit("D"), F.lit(f"Declined by {role}")
-        expr = F.when(cond, label) if expr is None else expr.when(cond, label)
-    for role in APPROVAL_ROLES:
-        expr = expr.when(dec(role) == F.lit("P"), F.lit(PENDING_LABELS[role]))
-    expr = expr.when(dec("FA") == F.lit("A"), F.lit(APPROVED))
-    return expr.otherwise(F.lit("Unknown"))
-
-
 def approval_cycle_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days from creation to final approval for each finally approved allowance.
 
@@ -112,10 +98,11 @@ def approval_cycle_time(spark: SparkSession, data_dir: str) -> DataFrame:
                                   F.expr("~approver_id"))).alias("_best")))
     joined = status.join(finals, "allowance_id", "inner")
     approved_at = F.col("_best.decided_at")
-    micros = F.unix_micros(approved_at.cast("timestamp")) - F.unix_micros(F.col("created_at").cast("timestamp"))
+    # Times without a zone are subtracted as they are; a session's zone must not shift them.
+    seconds = (approved_at - F.col("created_at")).cast("interval second").cast("decimal(20,6)")
     return joined.select(
         "allowance_id", "created_at", approved_at.alias("approved_at"),
-        (micros.cast("double") / F.lit(86400.0 * 1e6)).alias("cycle_days"),
+        (seconds.cast("double") / F.lit(86400.0)).alias("cycle_days"),
         F.expr("~_best.col3").alias("final_approver"))
 
 

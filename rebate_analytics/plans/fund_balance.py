@@ -136,14 +136,6 @@ SELECT fund_desc, import_id, created_at, prev_import_id, prev_fund_amount, fund_
 FROM o WHERE rn > 1
 """
 
-# Payment reference rows with a repeated reference, in review order.
-DUPLICATE_PAYMENT_REFS_SQL = """
-SELECT * FROM erp_import
-WHERE import_kind = 'PAY_REF'
-  AND ref_invoice IN (SELECT ref_invoice FROM erp_import WHERE import_kind = 'PAY_REF'
-                      GROUP BY ref_invoice HAVING count(ref_invoice) > 1)
-ORDER BY ref_invoice, created_at
-"""
 
 # One row per import id.
 ERP_IMPORT_DISTINCT_SQL = "SELECT DISTINCT * FROM erp_import"

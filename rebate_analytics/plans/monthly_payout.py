@@ -70,7 +70,7 @@ def monthly_payout_frame(t, month_from: int = DEFAULT_RULES.monthly_payout_from,
     grouped = partial.groupBy(*MONTHLY_PAYOUT_KEYS).agg(
         F.sum("units").alias("sum_units"),
         F.sum(F.col("program_pay_rate") * F.col("facts")).alias("_rate_total"),
-        F.sum("payout").alias("sum_payout"))
+        F.sum("payout").cast("decimal(28,2)").alias("sum_payout"))
     return grouped.select(
         *[F.col(c) if c != "sum_pay_rate" else F.col("_rate_total").cast("decimal(19,4)").alias(c)
           for c in MONTHLY_PAYOUT_COLUMNS])

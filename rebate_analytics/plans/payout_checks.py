@@ -28,12 +28,16 @@ def distinct_lines(payout_line: DataFrame) -> DataFrame:
 
 
 def line_facts(t: Tables) -> DataFrame:
-    """Distinct payout lines with the columns of their invoice (inner join)."""
+    """Distinct payout lines with the columns of their invoice (inner join).
+
+    Copies of a line name the same invoice, so they are dropped after the
+    join, where they lie together, and the lines are shuffled once.
+    """
     inv = t.customer_invoice.select("invoice_id", "site_id", "customer_type", "customer_id",
                                     "supplier_no", "invoice_number", "status_code",
                                     "invoice_date", "due_date", "budget_month",
                                     F.col("created_at").alias("invoice_created_at"))
-    return distinct_lines(t.payout_line).join(inv, "invoice_id", "inner")
+    return t.payout_line.join(inv, "invoice_id", "inner").dropDuplicates(["invoice_id", "payout_line_id"])
 
 
 def repeated_payout_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from rebate_analytics.sources.tables import Tables
 
 # Relative standard deviation of the distinct-count sketch: a 1% deviation
 # keeps the 5% error bound at five deviations.
-DISTINCT_SKETCH_RSD = 0.01
+DISTINCT_SKETCH_BITS = 14
 # Quantile sketch accuracy: rank error at most 1/1000 of an item's lines.
 QUANTILE_ACCURACY = 1000
 
@@ -38,7 +38,7 @@ def customers_per_supplier_month(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def approx_customers_per_supplier_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct customers per supplier number and month from a HyperLogLog++ sketch.
+    """Distinct customers per supplier number and month from a HyperLogLog sketch.
 
     The sketch is a fixed-size buffer merged map-side, so the count needs no
     shuffle of customer ids; invoices stay an exact count.
@@ -46,8 +46,7 @@ def approx_customers_per_supplier_month(spark: SparkSession, data_dir: str) -> D
     inv = Tables(spark, data_dir).customer_invoice
     return inv.groupBy("supplier_no", "budget_month").agg(
         F.count(F.lit(1)).alias("invoices"),
-        F.greatest(F.approx_count_distinct("customer_id", DISTINCT_SKETCH_RSD), F.lit(1))
-        .alias("approx_customers"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", DISTINCT_SKETCH_BITS)).alias("approx_customers"))
 
 
 def approx_payout_quantiles_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
