@@ -159,7 +159,9 @@ def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius
     dropped = grouped.where("doc_id != component_id").select(F.col("doc_id").alias("_dropped")).distinct()
     whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_doc"), F.col("doc_id").alias("_id"))
     left = whole.join(dropped, F.col("_id") == F.col("_dropped"), "left_anti")
-    repeat = F.row_number().over(Window.partitionBy("_id").orderBy("_id"))
+    # The second key spreads rows without an id, which would all meet in one task.
+    spread = F.when(F.col("_id").isNull(), F.xxhash64("_doc"))
+    repeat = F.row_number().over(Window.partitionBy("_id", spread).orderBy("_id"))
     return left.withColumn("_repeat", repeat).where("_id IS NULL OR _repeat = 1").select("_doc.*")
 
 
