@@ -27,8 +27,8 @@ def distinct_lines(payout_line: DataFrame) -> DataFrame:
     return one_row_per_key(payout_line, ["payout_line_id"])
 
 
-def line_facts(t: Tables) -> DataFrame:
-    """Distinct payout lines with the columns of their invoice (inner join).
+def line_facts(t: Tables, lines: DataFrame | None = None) -> DataFrame:
+    """Distinct payout lines, or those among ``lines``, with the columns of their invoice (inner join).
 
     Copies of a line name the same invoice, so they are dropped after the
     join, where they lie together, and the lines are shuffled once.
@@ -37,7 +37,8 @@ def line_facts(t: Tables) -> DataFrame:
                                     "supplier_no", "invoice_number", "status_code",
                                     "invoice_date", "due_date", "budget_month",
                                     F.col("created_at").alias("invoice_created_at"))
-    return t.payout_line.join(inv, "invoice_id", "inner").dropDuplicates(["invoice_id", "payout_line_id"])
+    lines = t.payout_line if lines is None else lines
+    return lines.join(inv, "invoice_id", "inner").dropDuplicates(["invoice_id", "payout_line_id"])
 
 
 def repeated_payout_lines(spark: SparkSession, data_dir: str) -> DataFrame:

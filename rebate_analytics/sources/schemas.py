@@ -76,6 +76,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "approval": _schema(
         ("allowance_id", _B), ("role", _S), ("decision", _S), ("decided_at", _TS),
         ("approver_id", _B)),
+    "credit_memo": _schema(
+        ("entry_id", _B), ("credit_memo_number", _B), ("customer_id", _B), ("posted_date", _D),
+        ("amount", MONEY)),
 }
 
 TABLE_NAMES = tuple(SCHEMAS)
