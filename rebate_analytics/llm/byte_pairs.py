@@ -199,13 +199,22 @@ def _on_values(spark: SparkSession, rank_file: str, kind: str, apply: Callable[[
     return run
 
 
-def encode_column(spark: SparkSession, rank_file: str, text: Column) -> Column:
-    """The text's token ids, packed as little-endian unsigned 32-bit integers.
+def encode_column(spark: SparkSession, rank_file: str, text: Column, id_bytes: int = ID_BYTES) -> Column:
+    """The text's token ids, packed as little-endian unsigned integers of ``id_bytes`` (2 or 4) bytes.
 
     Whole texts are encoded, special tokens' names as ordinary text. Null and
-    empty texts give no ids.
+    empty texts give no ids. The largest integer is never an id, so it can serve as
+    a mark; a vocabulary that needs it fails the job.
     """
-    return _on_values(spark, rank_file, "binary", lambda e, texts: pd.Series(map(e.encode, texts), dtype=object))(text)
+    def encode(encoder: PrefixEncoder, texts: pd.Series) -> pd.Series:
+        if max(encoder.tokens) >= (1 << 8 * id_bytes) - 1:
+            raise ValueError(f"the vocabulary has ids that don't fit {id_bytes} bytes")
+        packed = map(encoder.encode, texts)
+        if id_bytes != ID_BYTES:
+            packed = (np.frombuffer(ids, "<u4").astype(f"<u{id_bytes}").tobytes() for ids in packed)
+        return pd.Series(packed, dtype=object)
+
+    return _on_values(spark, rank_file, "binary", encode)(text)
 
 
 def decode_column(spark: SparkSession, rank_file: str, token_ids: Column) -> Column:

@@ -9,6 +9,7 @@ its number, and reading can resume anywhere.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,7 +18,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rebate_analytics.llm.corpus import read_corpus, ship_package
+from rebate_analytics.llm.byte_pairs import RANK_FILE, encode_column
+from rebate_analytics.llm.corpus import read_corpus, ship_package, stored
 from rebate_analytics.session import fresh_path
 
 SEQUENCE_IDS = 4096
@@ -25,7 +27,9 @@ SHARD_SEQUENCES = 4096
 PERMUTATION_KEY = 0x5EED_0F_0DE5
 ROUNDS = 4
 
-# UTF-8 bytes as ids of a byte-level vocabulary. No text holds this byte: it ends a document.
+# Two bytes hold every id of a vocabulary of 50,000.
+SHARD_ID_BYTES = 2
+# An id made of this byte alone is in no vocabulary: it ends a document.
 END_OF_DOCUMENT = b"\xff"
 # Every record ends with this byte, which shows a reader that it is in step.
 GUARD = "\n"
@@ -140,12 +144,16 @@ def read_token_shards(spark: SparkSession, path: str, id_bytes: int = 1, sequenc
     return files.mapInPandas(records, "slot long, shard int, byte_offset long, ids binary")
 
 
-def byte_level_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Write all documents as shards of byte-level ids, and list every sequence as read back from them."""
-    text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    ids = F.concat(text, F.lit(bytearray(END_OF_DOCUMENT)))
+def tokenized_shards(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write the token ids of all documents as shards, and list every sequence as read back from them."""
+    rank_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE)
+    ids = encode_column(spark, rank_file, F.col("text"), SHARD_ID_BYTES)
+    ended = F.concat(ids, F.lit(bytearray(END_OF_DOCUMENT * SHARD_ID_BYTES)))
+    # The writer reads the ids twice; encoding them is dear.
+    docs = stored(read_corpus(spark, sf_dir, "documents").select(ended.alias("ids")))
     path = fresh_path(spark, "token-shards")
-    if not write_token_shards(read_corpus(spark, sf_dir, "documents").select(ids.alias("ids")), path):
+    if not write_token_shards(docs, path, id_bytes=SHARD_ID_BYTES):
         return spark.createDataFrame([], "slot long, shard int, byte_offset long, n_ids int, ids_crc32 long")
-    return read_token_shards(spark, path).select(
-        "slot", "shard", "byte_offset", F.octet_length("ids").alias("n_ids"), F.crc32("ids").alias("ids_crc32"))
+    return read_token_shards(spark, path, id_bytes=SHARD_ID_BYTES).select(
+        "slot", "shard", "byte_offset", (F.octet_length("ids") / SHARD_ID_BYTES).cast("int").alias("n_ids"),
+        F.crc32("ids").alias("ids_crc32"))

@@ -100,6 +100,23 @@ def test_token_shards_give_back_the_stream(spark, tmp_path):
     assert file.read_bytes()[10 * 129:10 * 129 + 128] == records[60]
 
 
+def test_shards_of_documents_hold_vocabulary_ids(spark, tmp_path, encoder, monkeypatch):
+    texts = ["the quick brown fox", None, "", "日本 🙂\n"] + [f"text {i} of many" for i in range(2000)]
+    docs = spark.createDataFrame([(i, text) for i, text in enumerate(texts)], "doc_id long, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    shards = tmp_path / "shards"
+    monkeypatch.setattr(token_shards, "fresh_path", lambda *_: str(shards))
+    listed = token_shards.tokenized_shards(spark, str(tmp_path)).collect()
+    assert {r["n_ids"] for r in listed} == {token_shards.SEQUENCE_IDS}
+    records = {r["slot"]: bytes(r["ids"]) for r in token_shards.read_token_shards(spark, str(shards), id_bytes=2).collect()}
+    order = token_shards.feistel_slots(np.arange(len(records)), len(records)).tolist()
+    ids = np.frombuffer(b"".join(records[slot] for slot in order), "<u2")
+    ends = np.flatnonzero(ids == 0xFFFF)[:len(texts)]
+    found = [encoder.decode(part[part != 0xFFFF].astype("<u4").tobytes()).decode() for part in np.split(ids, ends + 1)[:-1]]
+    assert sorted(found) == sorted(text or "" for text in texts)
+    assert (ids[ends[-1]:] == 0xFFFF).all() and ends[-1] < sum(len(text or "") for text in texts) / 2
+
+
 def test_archives_give_back_pages_and_revisits(spark, tmp_path):
     long, tricky = "x" * 100, "é\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n" * 5
     pages = [(5, "http://b.org/2", long), (3, "http://b.org/1", long), (9, "http://a.b.org/", long), (4, None, None),
