@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rebate_analytics.llm.corpus import KEY_BITS, KEY_MASK, hash_key, key_piece, read_corpus, running_total, stored
+from rebate_analytics.llm.corpus import KEY_BITS, KEY_MASK, hash_key, read_corpus, stored
+from rebate_analytics.operators.history import number_within_groups
 
 ROW_OVERHEAD = 16
 SHARDS = 40
@@ -82,11 +83,14 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, tolerance: float = TO
     text = F.coalesce(F.col("text"), F.lit(""))
     sized = stored(docs.select(
         "doc_id", (F.octet_length(text) + F.lit(ROW_OVERHEAD)).cast("long").alias("size"),
-        F.crc32(text.cast("binary")).alias("text_crc32"), shard_key("text", "doc_id").alias("key")))
+        F.crc32(text.cast("binary")).alias("text_crc32"), shard_key("text", "doc_id").alias("key"),
+        F.monotonically_increasing_id().alias("_row")))
     bounds = find_splitters(sized, shards, tolerance)
     shard = F.size(F.filter(F.array(*map(F.lit, bounds)), lambda b: b <= F.col("key"))) if bounds else F.lit(0)
     placed = sized.withColumn("shard", shard.cast("int"))
-    return running_total(placed, F.lit(1), "slot", key_piece("key"), [F.col("key"), F.col("doc_id")], ["shard"])
+    # The row's number lets even copies with equal ids be spread over tasks.
+    numbered = number_within_groups(placed, ["shard"], [F.col("key"), F.col("doc_id"), F.col("_row")], "slot")
+    return numbered.withColumn("slot", F.col("slot") - 1).drop("_row")
 
 
 def sharded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

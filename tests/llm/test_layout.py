@@ -9,6 +9,7 @@ import random
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from rebate_analytics.llm import byte_pairs, sharding, source_mix, token_shards, web_archive
 
@@ -59,6 +60,14 @@ def test_shards_are_even_whole_and_gapless(spark):
     assert sharding.shard_documents(spark.createDataFrame([], DOCUMENT)).count() == 0
 
 
+def test_copies_of_a_text_are_numbered_by_several_tasks(spark):
+    rows = [(i if i % 2 else None, "", "s", 1, "x") for i in range(4000)]
+    placed = sharding.shard_documents(spark.createDataFrame(rows, DOCUMENT), 1)
+    assert sorted(r["slot"] for r in placed.select("slot").collect()) == list(range(4000))
+    tasks = placed.groupBy(F.spark_partition_id()).count().collect()
+    assert max(r["count"] for r in tasks) < 3200
+
+
 def test_mix_meets_targets_and_caps(spark):
     random.seed(4)
     rows = [(i, "w " * random.randrange(1, 50), f"s{i % 4}" if i % 5 else None, 1, "x") for i in range(2000)]
