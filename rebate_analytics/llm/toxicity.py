@@ -87,14 +87,15 @@ def train_ftrl(rows: list[np.ndarray], labels: list[int]) -> tuple[np.ndarray, n
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -> tuple[np.ndarray, np.ndarray, float]:
-    """Train on at most ``limit`` documents that have a 0 or 1 in ``labels.toxic``.
+    """Train on at most ``limit`` labels of documents in ``docs``, those with a 0 or 1 in ``labels.toxic``.
 
     Features are made on all executors; one task trains on the bounded sample.
     Without any labelled document the model has no weights.
     """
     ship_package(docs.sparkSession)
+    # Labels of documents that aren't in the table must not take up places in the sample.
     sample = stored(labels.where("toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-                    .orderBy(hash_key("doc_id"), "toxic").limit(limit))
+                    .join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(hash_key("doc_id"), "toxic").limit(limit))
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 
@@ -65,6 +66,14 @@ def test_toxicity_is_learnt_from_labels_that_are_not_held_out(spark):
     assert toxicity.keep_civil(docs, labels.limit(0)).count() == 902
 
 
+def test_toxicity_sample_is_filled_with_documents_at_hand(spark):
+    docs = spark.createDataFrame([(i, plain(20, i), "s", "x", 1) for i in range(40)], DOCUMENT)
+    labels = spark.createDataFrame([(i, int(i < 20)) for i in range(2000)], "doc_id long, toxic int")
+    bias = toxicity.fit_toxicity(docs, labels, limit=40)[2]
+    # The odds of 20 toxic documents in 40.
+    assert bias == pytest.approx(math.log(20.1 / 20.9))
+
+
 @pytest.mark.parametrize("url, host, path, rule", [
     ("HTTP://A.Example.NET/en/x?q=/fr/", "a.example.net", "/en/x", "example.net/en/"),
     ("https://net/de/", "net", "/de/", "net/"),
