@@ -14,7 +14,7 @@ from itertools import product
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rebate_analytics.llm.corpus import read_corpus, ship_package, stored
@@ -131,6 +131,14 @@ def connected_groups(links: DataFrame) -> DataFrame:
         links.select("b", "b").distinct())
 
 
+def rooted_fingerprints(marked: DataFrame, value: Column, radius: int = RADIUS) -> DataFrame:
+    """Every distinct ``fingerprint`` of ``marked`` with its smallest ``value`` (``first``) and its group's ``root``."""
+    distinct = stored(marked.groupBy("fingerprint").agg(F.min(value).alias("first")))
+    groups = connected_groups(near_links(distinct.select("fingerprint"), radius))
+    return stored(distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
+        "root", F.coalesce("root", "fingerprint")))
+
+
 def group_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``fingerprint`` (signed) and ``component_id``.
 
@@ -140,12 +148,8 @@ def group_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius:
     """
     ship_package(docs.sparkSession)
     marked = stored(docs.select("doc_id", fingerprint_column("text", shingle_words).alias("fingerprint")))
-    distinct = stored(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    groups = connected_groups(near_links(distinct.select("fingerprint"), radius))
-    rooted = distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
-        "root", F.coalesce("root", "fingerprint"))
-    rooted = stored(rooted)
-    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    rooted = rooted_fingerprints(marked, F.col("doc_id"), radius)
+    smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     members = rooted.join(smallest, "root").select("fingerprint", "component_id")
     return marked.join(members, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
@@ -153,16 +157,21 @@ def group_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius:
 def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """The rows of ``docs`` with one document of each group of near duplicates, that with the smallest id.
 
-    Of rows that repeat this id one stays. Rows without an id can't be told apart and all stay.
+    A row without an id stays only if no row of its group has one. Among rows
+    that are alike in this, a hash of the whole row decides.
     """
-    grouped = group_documents(docs, shingle_words, radius)
-    dropped = grouped.where("doc_id != component_id").select(F.col("doc_id").alias("_dropped")).distinct()
-    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_doc"), F.col("doc_id").alias("_id"))
-    left = whole.join(dropped, F.col("_id") == F.col("_dropped"), "left_anti")
-    # The second key spreads rows without an id, which would all meet in one task.
-    spread = F.when(F.col("_id").isNull(), F.xxhash64("_doc"))
-    repeat = F.row_number().over(Window.partitionBy("_id", spread).orderBy("_id"))
-    return left.withColumn("_repeat", repeat).where("_id IS NULL OR _repeat = 1").select("_doc.*")
+    ship_package(docs.sparkSession)
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    # Hashes pass over nulls, so their places are hashed too. Two hashes tell the rows of any table apart.
+    content = [*columns, *[c.isNull() for c in columns]]
+    row = [F.xxhash64(*content).alias("_row"), F.xxhash64(F.lit(1), *content).alias("_row2")]
+    marked = stored(docs.select("doc_id", *row, fingerprint_column("text", shingle_words).alias("fingerprint")))
+    rank = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row", "_row2")
+    first = rooted_fingerprints(marked, rank, radius).groupBy("root").agg(F.min("first").alias("first"))
+    whole = docs.select(F.struct(*columns).alias("_doc"), *row)
+    left = whole.join(first.select("first._row", "first._row2"), ["_row", "_row2"], "left_semi")
+    # Only rows that repeat each other in all columns are left to be told apart.
+    return left.groupBy("_row", "_row2").agg(F.first("_doc").alias("_doc")).select("_doc.*")
 
 
 def grouped_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

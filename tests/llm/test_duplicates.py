@@ -49,10 +49,17 @@ def test_groups_match_all_pairs(spark):
     kept = simhash.keep_one_of_each(repeated)
     assert kept.columns == docs.columns
     assert sorted(r["doc_id"] for r in kept.where("doc_id IS NOT NULL").collect()) == sorted(set(expected.values()))
-    assert kept.where("doc_id IS NULL").count() == 2
+    assert kept.where("doc_id IS NULL").count() == 1
     assert simhash.keep_one_of_each(docs.limit(0)).count() == 0
 
 
+def test_rows_without_an_id_are_dropped_like_others(spark):
+    copied, alone = (" ".join(f"{name}{i}" for i in range(50)) for name in ("copied", "alone"))
+    rows = [(None, copied, "a"), (7, copied, "b"), (9, copied, "c"), (None, alone, "d"), (None, alone, "e"), (None, alone, "e")]
+    kept = simhash.keep_one_of_each(spark.createDataFrame(rows, DOCUMENT)).collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept) == [(0, alone), (7, copied)]
+
+
 def test_full_tiles_are_cut_and_chains_connected(spark, monkeypatch):
     """Fingerprints made so that each differs from the next in two bits, with all bits of a chain in one quarter or spread."""
     monkeypatch.setattr(simhash, "TILE", 4)
