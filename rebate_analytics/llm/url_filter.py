@@ -76,8 +76,9 @@ def suffix_statistics(labelled: DataFrame) -> DataFrame:
 
 
 def fit_trees(labelled: DataFrame, limit: int = TRAINING_URLS) -> PipelineModel | None:
-    """Train on at most ``limit`` rows with ``FEATURES`` and ``label``; None unless both labels occur."""
-    sample = stored(labelled.orderBy(hash_key("url"), "url").limit(limit).select(*FEATURES, "label"))
+    """Train on at most ``limit`` different URLs with ``FEATURES`` and ``label``; None unless both labels occur."""
+    different = labelled.select("url", *FEATURES, "label").dropDuplicates(["url"])
+    sample = stored(different.orderBy(hash_key("url"), "url").limit(limit).drop("url"))
     if sample.select("label").distinct().count() < 2:
         return None
     trees = GBTClassifier(featuresCol="features", maxIter=TREES, maxDepth=DEPTH, seed=1)

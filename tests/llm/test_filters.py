@@ -99,3 +99,9 @@ def test_url_model_judges_what_no_rule_decides(spark):
     judged = url_filter.filter_urls(pages, {"bad.com/": "block", "good.com/": "allow"})
     verdicts = {r["page_id"]: r["verdict"] for r in judged.where("rule IS NULL").collect()}
     assert verdicts == {5000: "block", 5001: "allow"}
+
+
+def test_url_sample_has_each_url_once(spark):
+    rows = [(f"http://x.org/{i}", *[float(i % 2)] * len(url_filter.FEATURES), float(i % 2)) for i in range(20)] * 30
+    labelled = spark.createDataFrame(rows, ["url", *url_filter.FEATURES, "label"])
+    assert url_filter.fit_trees(labelled, limit=20) is not None
