@@ -27,16 +27,21 @@ from rebate_analytics.llm.corpus import read_corpus, ship_package
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 ID_BYTES = 4
-# Words, prefixes and pairs a worker remembers before it forgets those not met lately.
-REMEMBERED = 200_000
+PACKED = struct.Struct("<I").pack
+# Words and prefixes a worker remembers before it forgets those not met lately, and pairs of ids, which are small.
+REMEMBERED, REMEMBERED_PAIRS = 200_000, 600_000
+# Tokens are sorted out by this many last bytes.
+TAIL = 3
+SHORT = tuple(range(TAIL - 1, 0, -1))
 
 
 class _Memory(dict):
     """Values made on first use. When it is full, entries not used since it last was are forgotten."""
 
-    def __init__(self, make: Callable):
+    def __init__(self, make: Callable, most: int = REMEMBERED):
         super().__init__()
         self.make = make
+        self.most = most
         self.earlier: dict = {}
 
     def __missing__(self, key):
@@ -47,7 +52,7 @@ class _Memory(dict):
         return value
 
     def forget(self) -> None:
-        if len(self) > REMEMBERED // 2:
+        if len(self) > self.most // 2:
             self.earlier = dict(self)
             self.clear()
 
@@ -59,12 +64,18 @@ class PrefixEncoder:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks))
-        self.words = _Memory(lambda word: self.pack(self.encode_word(word.encode())))
-        self.prefixes = _Memory(lambda prefix: self.last_token(prefix, lambda n: self.prefixes[prefix[:n]]))
+        # The lengths of tokens, longest first, by their last bytes: what else a text ends with need not be looked up.
+        lengths: dict[bytes, set[int]] = {}
+        for token in ranks:
+            if len(token) >= TAIL:
+                lengths.setdefault(token[-TAIL:], {n for n in range(1, TAIL) if token[-n:] in ranks}).add(len(token))
+        self.lengths = {tail: sorted(found, reverse=True) for tail, found in lengths.items()}
+        self.words = _Memory(lambda word: self.encode_word(word.encode()))
+        self.prefixes = _Memory(self.encode_prefix)
         self.split = regex.compile(SPLIT)
         self._edges: dict[bytes, tuple | None] = {}
         # Whether two neighbours fit, by both ids in one number. A text's start counts as an id of its own.
-        self.pairs = _Memory(self.fits)
+        self.pairs = _Memory(self.fits, REMEMBERED_PAIRS)
 
     def edges(self, token: bytes) -> tuple[list, list] | None:
         """How the first and the last part of a token grow while it is merged; None if merging never makes it.
@@ -117,10 +128,12 @@ class PrefixEncoder:
         """The id of the last token of ``data``; ``before(n)`` is that of its first ``n`` bytes."""
         if not data:
             return len(self.ranks)
-        for start in range(max(0, len(data) - self.longest), len(data)):
-            rank = self.ranks.get(data[start:])
-            if rank is not None and self.pairs[before(start) * (len(self.ranks) + 1) + rank]:
-                return rank
+        size, ranks = len(data), self.ranks
+        for length in self.lengths.get(data[-TAIL:], SHORT):
+            if length <= size:
+                rank = ranks.get(data[size - length:])
+                if rank is not None and self.pairs[before(size - length) * (len(ranks) + 1) + rank]:
+                    return rank
         raise ValueError("the vocabulary lacks a single byte")
 
     def last_tokens(self, data: bytes, known: list[int] | None = None) -> list[int]:
@@ -147,20 +160,33 @@ class PrefixEncoder:
             agreed = agreed + 1 if same else 0
         return edited, table + last[len(table) - shift:]
 
-    def encode_word(self, data: bytes) -> list[int]:
-        """The ids of one match of the split pattern. An entry of the vocabulary is always one token."""
-        if data in self.ranks:
-            return [self.ranks[data]]
-        # Words share their first bytes with many others, so their prefixes are remembered.
-        last = None if len(data) <= self.longest else self.last_tokens(data)
-        ids, end = [], len(data)
+    def encode_prefix(self, data: bytes) -> tuple[int, bytes]:
+        """The id of the last token of ``data``, and all its ids packed, made from those of a shorter prefix."""
+        size, ranks = len(data), self.ranks
+        if not data:
+            return len(ranks), b""
+        for length in self.lengths.get(data[-TAIL:], SHORT):
+            if length <= size:
+                rank = ranks.get(data[size - length:])
+                if rank is not None:
+                    last, packed = self.prefixes[data[:size - length]]
+                    if self.pairs[last * (len(ranks) + 1) + rank]:
+                        return rank, packed + PACKED(rank)
+        raise ValueError("the vocabulary lacks a single byte")
+
+    def encode_word(self, data: bytes) -> bytes:
+        """The packed ids of one match of the split pattern. An entry of the vocabulary is always one token."""
+        rank = self.ranks.get(data)
+        if rank is not None:
+            return PACKED(rank)
+        if len(data) <= self.longest:
+            # Words share their first bytes with many others, so their prefixes are remembered.
+            return self.encode_prefix(data)[1]
+        last, ids, end = self.last_tokens(data), [], len(data)
         while end:
-            ids.append(last[end - 1] if last else self.prefixes[data[:end]])
+            ids.append(last[end - 1])
             end -= len(self.tokens[ids[-1]])
-        return ids[::-1]
-
-    def pack(self, ids: list[int]) -> bytes:
-        return struct.pack(f"<{len(ids)}I", *ids)
+        return b"".join(map(PACKED, reversed(ids)))
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers; none for null."""
