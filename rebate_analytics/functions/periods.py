@@ -39,16 +39,6 @@ def years_back(month, n: int) -> Column:
     return _col(month) - F.lit(100 * n)
 
 
-def in_period(col, lo, hi=None) -> Column:
-    """Inclusive range test; without ``hi`` the range is open above."""
-    col = _col(col)
-    lo_c = lo if isinstance(lo, Column) else F.lit(lo)
-    if hi is None:
-        return col >= lo_c
-    hi_c = hi if isinstance(hi, Column) else F.lit(hi)
-    return col.between(lo_c, hi_c)
-
-
 def month_sequence(month_from: int, month_to: int) -> Column:
     """Array of every month key from ``month_from`` to ``month_to`` inclusive."""
     months = F.sequence(month_start(F.lit(month_from)), month_start(F.lit(month_to)),
@@ -78,5 +68,5 @@ def fiscal_year(month, fiscal_from, fiscal_to, lookback: int = 3,
             label = (end_year - F.lit(k)).cast("string")
         else:
             raise ValueError(f"unknown prior_label {prior_label!r}")
-        expr = expr.when(m.between(lo - F.lit(100 * k), hi - F.lit(100 * k)), label)
+        expr = expr.when(m.between(years_back(lo, k), years_back(hi, k)), label)
     return expr.otherwise(F.lit(""))

@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,12 +28,15 @@ def _pairs(on) -> list[tuple]:
 
 
 def lookup(df: DataFrame, dim: DataFrame, on, columns: Mapping[str, str],
-           how: str = "left", dim_filter: Column | None = None) -> DataFrame:
+           how: str = "left", dim_filter: Column | None = None, spread_nulls_by: Sequence[str] = ()) -> DataFrame:
     """Join ``dim`` to ``df`` and add ``columns`` (output name -> dim column).
 
     ``on`` lists join keys as names or ``(df_column, dim_column)`` pairs, or
     a mapping of the same. Keys compare with ``=``, so NULL keys never match.
     Several matching master rows repeat the row; no match gives NULLs (left).
+
+    Where a large share of rows has a NULL key, ``spread_nulls_by`` names
+    columns that tell such rows apart. They deal these rows over all tasks instead of one.
     """
     tag = f"_lk{next(_counter)}_"
     pairs = _pairs(on)
@@ -44,6 +49,11 @@ def lookup(df: DataFrame, dim: DataFrame, on, columns: Mapping[str, str],
         left_col = df[left_key] if isinstance(left_key, str) else left_key
         c = left_col == right[tag + right_key]
         cond = c if cond is None else cond & c
+    if spread_nulls_by:
+        keyless = reduce(or_, [(df[left] if isinstance(left, str) else left).isNull() for left, _ in pairs])
+        place = F.when(keyless, F.xxhash64(*[df[c] for c in spread_nulls_by])).otherwise(F.lit(0).cast("long"))
+        # Always 0, but no constant to the optimizer, which would take the second key away again.
+        cond = cond & (place == F.pmod(F.xxhash64(right[tag + pairs[0][1]]), F.lit(1)))
     joined = df.join(right, cond, how)
     if how in ("left_semi", "left_anti", "semi", "anti"):
         return joined

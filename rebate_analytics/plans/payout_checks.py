@@ -210,7 +210,11 @@ def check_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def uncleared_check_payout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checks not cleared (anything but exactly 'Y') and the lines they pay, per check month."""
-    t = Tables(spark, data_dir)
+    return uncleared_payout(Tables(spark, data_dir))
+
+
+def uncleared_payout(t: Tables) -> DataFrame:
+    """Checks not cleared and the lines they pay, over the tables ``t``."""
     checks = t.account_ledger.where(~F.col("check_cleared").eqNullSafe(F.lit("Y"))) \
         .select("ledger_id", "check_amount",
                 (F.year("check_date") * 100 + F.month("check_date")).alias("check_month"))
@@ -220,8 +224,9 @@ def uncleared_check_payout(spark: SparkSession, data_dir: str) -> DataFrame:
     line_month = (checks.select("ledger_id", "check_month").join(per_check, "ledger_id", "inner")
                   .groupBy("check_month").agg(F.sum("line_count").alias("lines"),
                                               F.sum("lines_payout").alias("line_payout")))
-    out = per_month.join(line_month, "check_month", "left")
-    return out.select("check_month", "checks", "check_total",
+    # Checks without a date form a month of their own.
+    out = per_month.join(line_month, per_month["check_month"].eqNullSafe(line_month["check_month"]), "left")
+    return out.select(per_month["check_month"], "checks", "check_total",
                       F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
                       F.col("line_payout").cast("decimal(28,2)").alias("line_payout"))
 
@@ -347,7 +352,7 @@ WITH u AS (SELECT ledger_id, check_amount, year(check_date) * 100 + month(check_
      l AS (SELECT u.check_month, count(*) AS lines, sum(l.total_payout) AS line_payout
            FROM {_DISTINCT_LINES} l JOIN u ON l.ledger_id = u.ledger_id GROUP BY 1)
 SELECT m.check_month, m.checks, m.check_total, coalesce(l.lines, 0) AS lines, l.line_payout
-FROM m LEFT JOIN l ON m.check_month = l.check_month
+FROM m LEFT JOIN l ON m.check_month IS NOT DISTINCT FROM l.check_month
 """
 
 REUSED_CHECK_NUMBERS_SQL = """

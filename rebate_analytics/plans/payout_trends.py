@@ -14,6 +14,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rebate_analytics.operators.lookups import lookup
 from rebate_analytics.plans.payout_checks import distinct_lines, line_facts
 from rebate_analytics.sources.tables import Tables
 
@@ -43,10 +44,15 @@ def approx_customers_per_supplier_month(spark: SparkSession, data_dir: str) -> D
     The sketch is a fixed-size buffer merged map-side, so the count needs no
     shuffle of customer ids; invoices stay an exact count.
     """
-    inv = Tables(spark, data_dir).customer_invoice
-    return inv.groupBy("supplier_no", "budget_month").agg(
+    return approx_customers(Tables(spark, data_dir).customer_invoice)
+
+
+def approx_customers(customer_invoice: DataFrame) -> DataFrame:
+    """Approximate distinct customers of the given invoices, at least one per group."""
+    return customer_invoice.groupBy("supplier_no", "budget_month").agg(
         F.count(F.lit(1)).alias("invoices"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", DISTINCT_SKETCH_BITS)).alias("approx_customers"))
+        # Invoices that name no customer still have one.
+        F.greatest(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", DISTINCT_SKETCH_BITS)), F.lit(1)).alias("approx_customers"))
 
 
 def approx_payout_quantiles_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,11 +245,11 @@ def supplier_rebate_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     a lookup by ``ledger_id``.
     """
     t = Tables(spark, data_dir)
-    checks = t.account_ledger.select("ledger_id", "check_date", F.lit(True).alias("_paid"))
-    facts = line_facts(t).join(checks, "ledger_id", "left")
+    facts = lookup(line_facts(t), t.account_ledger, ["ledger_id"], {"check_date": "check_date", "_check": "ledger_id"},
+                   spread_nulls_by=["payout_line_id"])
     zero = F.lit(0).cast("decimal(18,2)")
     payout = F.coalesce(F.col("total_payout"), zero)
-    paid = F.coalesce(F.col("_paid"), F.lit(False))
+    paid = F.col("_check").isNotNull()
     grouped = facts.groupBy("supplier_no", _year().alias("budget_year")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum(payout).alias("payout"),

@@ -7,6 +7,7 @@ stopped is finished by running it again, and a grown feed adds and updates rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rebate_analytics.config import DEFAULT_RULES, RebateRules
 from rebate_analytics.operators.history import one_row_per_key
@@ -44,8 +45,9 @@ def build_payout_warehouse(t: Tables, target: str, rules: RebateRules = DEFAULT_
     for name, (rows, key) in dimensions(t, rules).items():
         upsert_by_key(one_row_per_key(rows, key).checkpoint(), f"{target}/{name}", key, buckets=DIMENSION_BUCKETS)
     invoices = t.customer_invoice.select("invoice_id", *INVOICE_COLUMNS)
-    lines = has_key(t.payout_line, invoices, ["invoice_id"], "_known").join(invoices, "invoice_id", "left")
-    lines = lines.dropDuplicates(["invoice_id", "payout_line_id"]).select(*FACT_COLUMNS, "_known").checkpoint()
+    known = F.coalesce("_known", F.lit(False)).alias("_known")
+    lines = t.payout_line.join(invoices.withColumn("_known", F.lit(True)), "invoice_id", "left")
+    lines = lines.dropDuplicates(["invoice_id", "payout_line_id"]).select(*FACT_COLUMNS, known).checkpoint()
     known, unknown = (lines.where(test).select(*FACT_COLUMNS) for test in ("_known", "NOT _known"))
     key = ["payout_line_id"]
     for rows, others, name in ((known, unknown, "payout_fact"), (unknown, known, "payout_without_invoice")):

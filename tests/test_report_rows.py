@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import datetime
+from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from rebate_analytics.plans import approvals, fund_balance, invoice_status, monthly_payout
+from rebate_analytics.operators.lookups import lookup
+from rebate_analytics.plans import approvals, exposure, fund_balance, invoice_status, monthly_payout, payout_checks, payout_trends
 from rebate_analytics.sources.schemas import SCHEMAS
+from rebate_analytics.sources.tables import Tables
 
 DAY = datetime.datetime(2024, 3, 1)
 
@@ -66,3 +70,66 @@ def test_cycle_time_does_not_depend_on_the_session_zone(spark, small_dir, zone):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert rows and all(
         abs((r["approved_at"] - r["created_at"]).total_seconds() / 86400 - r["cycle_days"]) < 1e-9 for r in rows)
+
+
+def test_every_column_of_a_pending_allowance_line(spark):
+    """One allowance of company 2 whose account, item, rep and users all have namesakes at the wrong site or in the wrong role."""
+    at = lambda day: datetime.datetime(2024, 3, day, 8, 30)
+    allowance = dict(
+        allowance_id=1, program_id=3, program_site_id=0, supplier_id=200017, company_id=2, program_description="Spring cases", program_type="SS",
+        start_period=20240401, end_period=20240630, control_number=77, control_seq=2, program_status="I", state_id=5, credit_site_id=20,
+        credit_customer_id=40, payment_ref=501, credit_memo_number=601, credit_memo_date=datetime.date(2024, 3, 9), external_program_number=701,
+        billing_status="I", invoice_group_number=801, rep_id_1=11, rep_id_2=12, rep_id_3=13, created_at=at(1), created_by=1, modified_by=9)
+    line = dict(allowance_id=1, line_no=1, item_id=5, total_units=10, pay_rate=Decimal("2.5000"), total_allowance=Decimal("25.00"),
+                company_amount=Decimal("10.00"), supplier_amount=Decimal("14.00"), bank_amount=Decimal("1.00"))
+    decided = lambda role, decision, day=None: dict(allowance_id=1, role=role, decision=decision, decided_at=day and at(day), approver_id=9)
+    item = dict(item_id=5, site_id=20, brand_id=8, brand_name="Ale", description="Pale Ale", category="S", size="750ML", units_per_case=12)
+    party = lambda kind, number, site, name, team=None: dict(party_kind=kind, party_id=number, site_id=site, name=name, team_number=team,
+                                                            team_name=team and f"Team {team}")
+    t = {
+        "allowance": table(spark, "allowance", allowance, {**allowance, "allowance_id": 2, "state_id": 6}, {**allowance, "allowance_id": 3}),
+        "allowance_line": table(spark, "allowance_line", line, line, {**line, "allowance_id": 2}, {**line, "allowance_id": 3}),
+        "approval": table(spark, "approval", decided("SR", "A", 2), decided("DM", "A", 3), decided("DM", "A", 4), decided("EX", "A", 5),
+                          decided("AE", "A", 6), decided("CE", "A", 7), decided("SU", "P"), {**decided("FA", "A", 8), "allowance_id": 3}),
+        "item_site": table(spark, "item_site", item, {**item, "site_id": 25, "brand_name": "No", "category": "W"}),
+        "supplier_site": table(spark, "supplier_site", dict(supplier_id=200017, site_id=20, supplier_name="Brewer")),
+        "party": table(
+            spark, "party", party("CU", 40, 25, "Wrong site"), party("CU", 40, 20, "Corner Store"), party("CH", 40, 20, "Chain"),
+            party("REP", 12, 20, "Kim", 7), party("REP", 12, 20, "Kim", 5), party("REP", 12, 25, "Ann", 1), party("REP", 11, 20, "Lee", 2),
+            party("USR", 1, None, "Root"), party("USR", 9, None, "Max"), party("REP", 9, 20, "Not Max", 3)),
+    }
+    expected = {
+        "location": "Statewide", "supplier_id": 200017, "supplier": "Supplier 200017 (Wines)", "company": "Company 2",
+        "program_description": "Spring cases", "program_type": "Chains", "start_period": 20240401, "start_month": "202404",
+        "end_period": 20240630, "end_month": 202406, "control_number": 77, "control_seq": 2, "credit_site": "S-Cal", "credit_customer_id": 40,
+        "credit_customer_name": "Corner Store", "payment_ref": 501, "credit_memo_number": 601, "credit_memo_date": datetime.date(2024, 3, 9),
+        "external_program_number": 701, "billing_status": "In-Process", "approval_status": "Pending Supplier Approval",
+        "invoice_group_number": 801, "team_number": 5, "team_name": "Team 5", "rep_id": 12, "rep_name": "Kim", "item_id": 5,
+        "item_description": "Pale Ale", "size": "750ML", "units_per_case": 12, "brand_id": 8, "brand": "Ale", "cases": 10,
+        "pay_rate": Decimal("2.5000"), "payout": Decimal("25.00"), "company_amount": Decimal("10.00"), "supplier_amount": Decimal("14.00"),
+        "bank_amount": Decimal("1.00"), "created_at": at(1), "sr_decided_at": at(2), "dm_decided_at": at(4), "ex_decided_at": at(5),
+        "ae_decided_at": at(6), "ce_decided_at": at(7), "su_decided_at": None, "fa_decided_at": None, "modified_by_name": "Max",
+        "created_by_name": "system"}
+    assert [r.asDict() for r in exposure.exposure_pending_frame(t).collect()] == [expected]
+    assert exposure.exposure_lines(t).select("allowance_id", "line_no", "company_id", "end_month_text").collect() == [(1, 1, 2, "202406")]
+
+
+def test_checks_without_a_date_and_groups_without_customers(spark):
+    tables = Tables(spark, "unused")
+    check = dict(ledger_id=1, check_amount=Decimal("5.00"))
+    tables.register("account_ledger", table(spark, "account_ledger", check, {**check, "ledger_id": 2, "check_date": datetime.date(2024, 3, 1)}))
+    tables.register("payout_line", table(spark, "payout_line", dict(payout_line_id=1, ledger_id=1, total_payout=Decimal("3.00")),
+                                         dict(payout_line_id=2, total_payout=Decimal("9.00"))))
+    found = payout_checks.uncleared_payout(tables).select("check_month", "checks", "lines").collect()
+    assert {tuple(r) for r in found} == {(None, 1, 1), (202403, 1, 0)}
+    invoices = table(spark, "customer_invoice", dict(invoice_id=1, supplier_no="7", budget_month=202403))
+    assert payout_trends.approx_customers(invoices).first()["approx_customers"] == 1
+
+
+def test_lookup_of_rows_that_mostly_lack_the_key(spark):
+    df = spark.createDataFrame([(i, 5 if i % 10 == 0 else None) for i in range(2000)], "id long, key long")
+    master = spark.createDataFrame([(5, "five"), (None, "none")], "key long, name string")
+    found = lookup(df.hint("merge"), master, ["key"], {"name": "name"}, spread_nulls_by=["id"])
+    assert {r["id"] for r in found.where("name = 'five'").collect()} == set(range(0, 2000, 10))
+    tasks = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 2000 and max(tasks) < 1000
