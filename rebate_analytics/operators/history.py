@@ -39,10 +39,11 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 
 def number_within_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
-                         name: str = "rank", spread: bool = True) -> DataFrame:
+                         name: str = "rank", spread: bool = True, kind: str = "int") -> DataFrame:
     """Number the rows of each group 1, 2, 3 ... in ``order`` (``row_number``).
 
     Rows tied on the order get distinct, consecutive numbers in either order.
+    The numbers are of type ``kind``; groups of over two billion rows need ``long``.
 
     With ``spread=False`` this is a plain window, which puts each group in one
     task. With ``spread=True`` (default) the rows are range-partitioned on
@@ -53,7 +54,7 @@ def number_within_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Col
     """
     if not spread:
         return df.withColumn(name, F.row_number().over(
-            Window.partitionBy(*keys).orderBy(*order)).cast("int"))
+            Window.partitionBy(*keys).orderBy(*order)).cast(kind))
     spark = df.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = _sort_cols(keys, order)
@@ -77,7 +78,7 @@ def number_within_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Col
     for k in keys:
         cond = cond & F.col(k).eqNullSafe(F.col(f"_piece_{k}"))
     joined = positioned.join(pieces, cond, "inner")
-    rank = (F.col("_pos") - F.col("_first") + F.col("_offset") + F.lit(1)).cast("int")
+    rank = (F.col("_pos") - F.col("_first") + F.col("_offset") + F.lit(1)).cast(kind)
     return joined.select(*df.columns, rank.alias(name))
 
 
