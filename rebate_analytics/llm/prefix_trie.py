@@ -115,7 +115,7 @@ def digest_ends(prefixes: DataFrame) -> DataFrame:
     """
     ship_package(prefixes.sparkSession)
     ends = prefixes.where("depth = turns").select("depth", "name", "conv_id")
-    numbered = number_within_groups(ends, ["depth", "name"], [F.col("conv_id")], "number")
+    numbered = number_within_groups(ends, ["depth", "name"], [F.col("conv_id")], "number", kind="long")
     pieces = (numbered.groupBy("depth", "name", F.floor((F.col("number") - 1) / PIECE).alias("piece"))
               .agg(F.array_sort(F.collect_list("conv_id")).alias("ids"))
               .select("depth", "name", "piece", F.array_join(F.col("ids").cast("array<string>"), ",").alias("ids")))

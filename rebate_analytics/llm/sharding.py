@@ -9,7 +9,7 @@ within tolerance. Then the rows move to their shards in one exchange.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rebate_analytics.llm.corpus import KEY_BITS, KEY_MASK, hash_key, read_corpus, stored
@@ -25,7 +25,7 @@ ROUND_BITS = 7
 ID_BITS = 23
 
 
-def shard_key(text: str, doc_id: str):
+def shard_key(text: Column, doc_id: str) -> Column:
     """The sort key: 40 bits of the text's hash, then 23 bits of the id's."""
     spread = (1 << ID_BITS) - 1
     return (hash_key(text).bitwiseAND(F.lit(KEY_MASK ^ spread))
@@ -83,13 +83,13 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, tolerance: float = TO
     text = F.coalesce(F.col("text"), F.lit(""))
     sized = stored(docs.select(
         "doc_id", (F.octet_length(text) + F.lit(ROW_OVERHEAD)).cast("long").alias("size"),
-        F.crc32(text.cast("binary")).alias("text_crc32"), shard_key("text", "doc_id").alias("key"),
+        F.crc32(text.cast("binary")).alias("text_crc32"), shard_key(text, "doc_id").alias("key"),
         F.monotonically_increasing_id().alias("_row")))
     bounds = find_splitters(sized, shards, tolerance)
     shard = F.size(F.filter(F.array(*map(F.lit, bounds)), lambda b: b <= F.col("key"))) if bounds else F.lit(0)
     placed = sized.withColumn("shard", shard.cast("int"))
     # The row's number lets even copies with equal ids be spread over tasks.
-    numbered = number_within_groups(placed, ["shard"], [F.col("key"), F.col("doc_id"), F.col("_row")], "slot")
+    numbered = number_within_groups(placed, ["shard"], [F.col("key"), F.col("doc_id"), F.col("_row")], "slot", kind="long")
     return numbered.withColumn("slot", F.col("slot") - 1).drop("_row")
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rebate_analytics.llm.corpus import read_corpus, ship_package, stored
+from rebate_analytics.operators.groups import connected_groups
 
 SHINGLE_WORDS = 3
 RADIUS = 3
@@ -25,6 +26,8 @@ SEED = 42
 QUARTERS, QUARTER_BITS = 4, 16
 # Fingerprints in a tile at most; fuller tiles are cut into slices.
 TILE = 2048
+# Shingles whose hashes are taken apart at a time.
+SLICE = 100_000
 
 
 def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -41,9 +44,11 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     ends = np.cumsum([len(word) + 1 for word in words]) - 1
     last = ends[shingle_words - 1:].tolist() or [len(line)]
     starts = [0, *(ends + 1).tolist()]
-    hashes = np.array([xxhash.xxh64_intdigest(line[a:b], SEED) for a, b in zip(starts, last)], dtype="<u8")
-    counts = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
-    return int(np.packbits(2 * counts > len(hashes), bitorder="little").view("<i8")[0])
+    counts = np.zeros(64, dtype=np.int64)
+    for at in range(0, len(last), SLICE):
+        hashes = np.array([xxhash.xxh64_intdigest(line[a:b], SEED) for a, b in zip(starts[at:], last[at:at + SLICE])], dtype="<u8")
+        counts += np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
+    return int(np.packbits(2 * counts > len(last), bitorder="little").view("<i8")[0])
 
 
 def fingerprint_column(text: str, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -102,35 +107,6 @@ def near_links(fingerprints: DataFrame, radius: int = RADIUS) -> DataFrame:
     return pairs.select("left_values", "values").mapInPandas(compare, "a long, b long")
 
 
-def connected_groups(links: DataFrame) -> DataFrame:
-    """The smallest member (``root``) of the group of every linked ``node``, roots included.
-
-    Links are rewired, in turns, from a node's larger neighbours to its
-    smallest one, and from its smaller neighbours to the smallest of them,
-    until every node is linked to its root alone. Minimums are taken before
-    rows are shuffled, so a node with very many links is no burden.
-    """
-    def both_ways(df: DataFrame) -> DataFrame:
-        return df.unionByName(df.select(F.col("b").alias("a"), F.col("a").alias("b")))
-
-    def state(df: DataFrame) -> tuple:
-        return tuple(df.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
-
-    # Each link points from the larger to the smaller node.
-    links = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct())
-    before = None
-    while (now := state(links)) != before:
-        before = now
-        around = both_ways(links)
-        least = around.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        links = stored(around.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
-        least = links.groupBy("a").agg(F.min("b").alias("m"))
-        joined = links.join(least, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        links = stored(joined.union(least).distinct())
-    return links.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
-        links.select("b", "b").distinct())
-
-
 def rooted_fingerprints(marked: DataFrame, value: Column, radius: int = RADIUS) -> DataFrame:
     """Every distinct ``fingerprint`` of ``marked`` with its smallest ``value`` (``first``) and its group's ``root``."""
     distinct = stored(marked.groupBy("fingerprint").agg(F.min(value).alias("first")))
@@ -162,8 +138,10 @@ def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius
     """
     ship_package(docs.sparkSession)
     columns = [F.col(f"`{c}`") for c in docs.columns]
+    # Maps, which may lie within other types, have no hash of their own.
+    hashed = [c.cast("string") if "map<" in kind else c for c, (_, kind) in zip(columns, docs.dtypes)]
     # Hashes pass over nulls, so their places are hashed too. Two hashes tell the rows of any table apart.
-    content = [*columns, *[c.isNull() for c in columns]]
+    content = [*hashed, *[c.isNull() for c in columns]]
     row = [F.xxhash64(*content).alias("_row"), F.xxhash64(F.lit(1), *content).alias("_row2")]
     marked = stored(docs.select("doc_id", *row, fingerprint_column("text", shingle_words).alias("fingerprint")))
     rank = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row", "_row2")

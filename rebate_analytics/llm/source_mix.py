@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from rebate_analytics.llm.corpus import (
     WORD, hash_key, key_piece, read_corpus, running_total, small_side, stored)
+from rebate_analytics.operators.ordered import running_total as range_total
 
 BUDGET_SHARE = 1.5
 MAX_PASSES = 2
 CYCLE = (5.0, 2.0, 1.0)
 SEED = 20_240_501
-PIECES = 1024
 
 
 def cyclic_weights(sources: DataFrame, cycle: tuple[float, ...] = CYCLE) -> DataFrame:
@@ -63,15 +63,11 @@ def queue_documents(sized: DataFrame, targets: DataFrame, max_passes: int) -> Da
     weighed = with_source(sent, targets)
     copies = weighed.withColumn("pass", F.explode(F.sequence(F.lit(0), F.lit(max_passes - 1)))).withColumn(
         "finish", (F.col("sent") + F.col("size") + F.col("pass") * F.col("source_size")) / F.col("weight"))
-    copies = stored(copies.select("source", "pass", "key", "size", "finish"))
-    end = copies.agg(F.max("finish")).first()[0] or 1.0
     budget = targets.agg(F.sum("target")).first()[0] or 0.0
-    # Finish times up to the end fall into pieces of equal length.
-    piece = F.floor(F.col("finish") / F.lit(end) * PIECES)
-    order = [F.col("finish"), F.col("source").asc_nulls_last(), F.col("pass"), F.col("key")]
-    stream = running_total(copies, F.col("size"), "before", piece, order)
+    # Range partitions hold about equally many documents, however the finish times are spread.
+    stream = range_total(copies.select("source", "pass", "key", "size", "finish"), [], ["finish", "source", "pass", "key"], "size", "spent")
     # A rounded sum of targets must not push out the last document.
-    taken = stream.where(F.col("before") + F.col("size") <= F.lit(budget * (1 + 1e-12) + 1e-6))
+    taken = stream.where(F.col("spent") <= F.lit(budget * (1 + 1e-12) + 1e-6))
     last = F.max(F.struct("pass", "key"))
     return taken.groupBy("source").agg(last.alias("last")).select(
         "source", F.col("last.pass").alias("last_pass"), F.col("last.key").alias("last_key"))
@@ -93,7 +89,12 @@ def plan_mix(sized: DataFrame, weights: DataFrame | None, budget_share: float, m
 
 def _sized(docs: DataFrame, seed: int) -> DataFrame:
     words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    return docs.select("doc_id", "source", words.alias("size"), hash_key(F.lit(seed), "doc_id").alias("key"))
+    return docs.select("doc_id", "source", words.alias("size"), _place(seed).alias("key"))
+
+
+def _place(seed: int):
+    """The place of a document in its source's shuffled queue. The text tells documents apart that share an id or have none."""
+    return hash_key(F.lit(seed), "doc_id", F.lit(0), "text")
 
 
 def _copies():
@@ -108,7 +109,7 @@ def mix_documents(docs: DataFrame, weights: DataFrame | None = None, budget_shar
     weight is left out of the mix and has no target. Without ``weights`` the sources take turns
     with those of ``CYCLE``. The result has ``doc_id``, ``source``, ``size``
     (words; null text: 0), ``source_size``, ``target`` and ``copies``. Null
-    sources form one source. Rows that share a ``doc_id`` stand and fall
+    sources form one source. Rows that share ``doc_id`` and text stand and fall
     together. Reruns with one ``seed`` agree. An empty table gives no rows.
     Only sizes are shuffled, never texts.
     """
@@ -122,12 +123,12 @@ def draw_mix(docs: DataFrame, weights: DataFrame | None = None, budget_share: fl
     """The documents of the mix with all their columns, each as often as the mix takes it.
 
     The texts are not shuffled: a document's place in its source's queue
-    follows from its id, and what is taken of a queue is one row per source.
+    follows from its id and text, and what is taken of a queue is one row per source.
     """
     sized = stored(_sized(docs, seed).drop("doc_id"))
     plan = plan_mix(sized, weights, budget_share, max_passes).select("source", "last_pass", "last_key")
     whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
-    queued = docs.select(whole.alias("_doc"), "source", hash_key(F.lit(seed), "doc_id").alias("key"))
+    queued = docs.select(whole.alias("_doc"), "source", _place(seed).alias("key"))
     drawn = with_source(queued, plan).select("_doc", F.explode(F.array_repeat(F.lit(0), _copies())))
     return drawn.select("_doc.*")
 

@@ -89,12 +89,13 @@ def train_ftrl(rows: list[np.ndarray], labels: list[int]) -> tuple[np.ndarray, n
 def fit_toxicity(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -> tuple[np.ndarray, np.ndarray, float]:
     """Train on at most ``limit`` labels of documents in ``docs``, those with a 0 or 1 in ``labels.toxic``.
 
-    Features are made on all executors; one task trains on the bounded sample.
+    Features are made on all executors; one task trains on the bounded sample. Of
+    documents, or labels, that share an id, one is taken.
     Without any labelled document the model has no weights.
     """
     ship_package(docs.sparkSession)
     # Labels of documents that aren't in the table must not take up places in the sample.
-    sample = stored(labels.where("toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    sample = stored(labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
                     .join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(hash_key("doc_id"), "toxic").limit(limit))
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
 
@@ -112,6 +113,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUM
         yield pd.DataFrame({"names": [names.astype("<u4").tobytes()], "weights": [weights.tobytes()], "bias": [bias]})
 
     rows = texts.mapInPandas(features, "doc_id long, toxic int, features binary")
+    rows = rows.groupBy("doc_id").agg(F.min(F.struct("toxic", "features")).alias("_one")).select("doc_id", "_one.*")
     shuffled = rows.repartition(1).sortWithinPartitions(hash_key(F.lit(1), "doc_id"), "toxic", "features")
     model = shuffled.mapInPandas(train, "names binary, weights binary, bias double").first()
     if model is None:

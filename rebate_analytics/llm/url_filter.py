@@ -22,10 +22,8 @@ RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block"
 # Labelled URLs used for training at most: those with the smallest hashes.
 TRAINING_URLS = 20_000
 TREES, DEPTH = 12, 4
-# A host ending is believed to be blocked half the time, with the weight of this many URLs.
-BELIEF = 4.0
 
-FEATURES = ["url_length", "host_length", "host_depth", "path_depth", "digit_share", "entropy", "parameters", "suffix_blocked"]
+FEATURES = ["url_length", "host_length", "host_depth", "path_depth", "digit_share", "entropy", "parameters", "suffix_rarity"]
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -69,10 +67,14 @@ def lexical_features(urls: DataFrame) -> DataFrame:
             .withColumn("suffix", F.substring_index("host", ".", -1)).drop("_characters"))
 
 
-def suffix_statistics(labelled: DataFrame) -> DataFrame:
-    """The smoothed share of blocked URLs per ``suffix``."""
-    blocked = (F.sum("label") + BELIEF / 2) / (F.count(F.lit(1)) + BELIEF)
-    return stored(labelled.groupBy("suffix").agg(blocked.alias("suffix_blocked")))
+def suffix_statistics(urls: DataFrame) -> DataFrame:
+    """How rare each host ``suffix`` is among all URLs: 0 for common ones, one more for each tenth part.
+
+    No label goes into it, and common suffixes are alike: which of them happen to have rules that block says nothing about the rest.
+    """
+    counts = urls.groupBy("suffix").agg(F.count(F.lit(1)).alias("n"))
+    total = counts.agg(F.sum("n")).first()[0] or 1
+    return stored(counts.select("suffix", F.floor(F.log10(F.lit(total) / F.col("n"))).cast("double").alias("suffix_rarity")))
 
 
 def fit_trees(labelled: DataFrame, limit: int = TRAINING_URLS) -> PipelineModel | None:
@@ -99,9 +101,7 @@ def filter_urls(pages: DataFrame, rules: Mapping[str, str] = RULES) -> DataFrame
     for rule, verdict in rules.items():
         decided = F.when(F.col("rule") == rule, verdict).otherwise(decided)
     seen = stored(lexical_features(ruled).withColumn("label", (decided == "block").cast("double")))
-    labelled = seen.where("rule IS NOT NULL")
-    suffixes = suffix_statistics(labelled)
-    described = seen.join(small_side(suffixes), "suffix", "left").fillna({"suffix_blocked": 0.5})
+    described = seen.join(small_side(suffix_statistics(seen)), "suffix")
     model = fit_trees(described.where("rule IS NOT NULL"))
     if model is None:
         judged = described.withColumn("prediction", F.lit(0.0))

@@ -24,7 +24,7 @@ SCALE = 64
 QUERY_EVERY = 20
 SLICES = 2
 # Vectors in a block of candidates and in a block of queries, about.
-CANDIDATE_BLOCK, QUERY_BLOCK = 8192, 512
+CANDIDATE_BLOCK, QUERY_BLOCK = 32_768, 128
 # Up to here, sums of products of whole numbers are exact in floating point.
 EXACT = 2.0 ** 53
 
@@ -87,9 +87,11 @@ def top_scores(queries: DataFrame, candidates: DataFrame, top: int = TOP, slices
     Ties go to the smaller ``vec_id``; a vector is no candidate for itself.
     With fewer candidates, all are returned; without any, no rows. Rows that
     repeat a ``vec_id`` count as candidates each, but are asked for once.
+    Rows without a ``vec_id`` could not be named in a result and take no part.
     """
     spark = queries.sparkSession
-    queries = queries.dropDuplicates(["vec_id"])
+    queries = queries.where("vec_id IS NOT NULL").dropDuplicates(["vec_id"])
+    candidates = candidates.where("vec_id IS NOT NULL")
     ship_package(spark)
     size = candidates.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("vector")).alias("width")).first()
     width = size["width"] or 0

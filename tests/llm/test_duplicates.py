@@ -7,7 +7,7 @@ import random
 import numpy as np
 import xxhash
 
-from rebate_analytics.llm import simhash, vector_search
+from rebate_analytics.llm import sharding, simhash, vector_search
 
 DOCUMENT = "doc_id long, text string, root string"
 
@@ -91,3 +91,22 @@ def test_search_skips_broken_vectors(spark):
     rows = [(0, [1.0, 0.5]), (1, [None, 1.0]), (2, [float("nan"), 1.0]), (3, [float("inf"), 0.0]), (4, None), (5, [-0.01, 1.0])]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
     assert [r["vec_id"] for r in vectors.where(vector_search.is_finite_vector("embedding")).collect()] == [0, 5]
+
+
+def test_near_duplicates_of_rows_with_maps(spark):
+    docs = spark.createDataFrame([(i, "one two three four " * 5, {"n": i % 2}, [{"a": 1}]) for i in (4, 3, 3)] + [(9, "other", None, None)],
+                                 "doc_id long, text string, meta map<string,int>, more array<map<string,int>>")
+    assert sorted((r["doc_id"], r["meta"]) for r in simhash.keep_one_of_each(docs).collect()) == [(3, {"n": 1}), (9, None)]
+
+
+def test_vectors_without_an_id_take_no_part(spark):
+    big = 2 ** 60 + 1
+    rows = spark.createDataFrame([(1, [1, 2]), (None, [100, 100]), (big, [3, 3]), (2, [1, 0])], "vec_id long, vector array<long>")
+    found = vector_search.top_scores(rows, rows, top=1).collect()
+    assert {(r["query_id"], r["vec_id"], r["score"]) for r in found} == {(1, big, 9), (2, big, 3), (big, 1, 9)}
+
+
+def test_null_and_empty_texts_share_a_shard(spark):
+    rows = [(i, f"text {i}" * 20) for i in range(300)] + [(1000 + i, None if i % 2 else "") for i in range(6)]
+    placed = sharding.shard_documents(spark.createDataFrame(rows, "doc_id long, text string"), 8)
+    assert placed.where("doc_id >= 1000").select("shard").distinct().count() == 1

@@ -101,6 +101,24 @@ def test_url_model_judges_what_no_rule_decides(spark):
     assert verdicts == {5000: "block", 5001: "allow"}
 
 
+def test_url_model_tells_urls_of_a_rule_that_it_never_saw(spark):
+    """Hosts to block are made up: long names full of digits. Every ending has rules of one kind only, but the last has both kinds of hosts."""
+    bad = lambda i, end: f"http://x{i * 7919 % 99991}-{i}-000{i}.{end}/p{i}?a=1&b=2&c={i}"
+    good = lambda i, end: f"http://site{chr(97 + i % 26)}.{end}/article/{chr(97 + i % 26)}"
+    rows = [(i, bad(i, "one.com")) for i in range(300)] + [(1000 + i, good(i, "two.org")) for i in range(300)]
+    rows += [(2000 + i, bad(i, "three.net") if i % 2 else good(i, "three.net")) for i in range(200)]
+    judged = url_filter.filter_urls(spark.createDataFrame(rows, "page_id long, url string"), {"one.com/": "block", "two.org/": "allow"})
+    right = [(r["verdict"] == "block") == bool(r["page_id"] % 2) for r in judged.where("page_id >= 2000").collect()]
+    assert sum(right) / len(right) > 0.95
+
+
+def test_toxicity_trains_on_one_document_per_id(spark):
+    docs = spark.createDataFrame([(7, plain(20, i), "s", "x", 1) for i in range(500)] + [(8, "one", "s", "x", 1)], DOCUMENT)
+    labels = spark.createDataFrame([(7, 1), (7, 0), (8, 0)], "doc_id long, toxic int")
+    # The odds of one toxic document in two.
+    assert toxicity.fit_toxicity(docs, labels)[2] == pytest.approx(math.log(1.1 / 1.9))
+
+
 def test_url_sample_has_each_url_once(spark):
     rows = [(f"http://x.org/{i}", *[float(i % 2)] * len(url_filter.FEATURES), float(i % 2)) for i in range(20)] * 30
     labelled = spark.createDataFrame(rows, ["url", *url_filter.FEATURES, "label"])

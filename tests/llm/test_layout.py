@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import os
 import random
@@ -128,19 +129,44 @@ def test_shards_of_documents_hold_vocabulary_ids(spark, tmp_path, encoder, monke
 
 def test_archives_give_back_pages_and_revisits(spark, tmp_path):
     long, tricky = "x" * 100, "é\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n" * 5
-    pages = [(5, "http://b.org/2", long), (3, "http://b.org/1", long), (9, "http://a.b.org/", long), (4, None, None),
-             (6, "http://b.org/1", "short"), (7, "http://b.org/1", "short"), (8, "http://c.org/\r\nX: y", tricky), (2, "", "")]
+    pages = [(5, "http://b.org/2", long), (3, "http://b.org/1", long), (9, "http://a.b.org/", long), (4, None, None), (-1, "http://d.org/", "minus"),
+             (6, "http://b.org/1", "short"), (7, "http://b.org/1", "short"), (8, "http://c.org/\r\nX: y", tricky), (2, "", ""),
+             (None, "http://b.org/1", long), (3, "http://b.org/1", long), (2**62 + 1, "http://e.org/", "z" * (17 << 20)), (3, "http://b.org/1", "other")]
     table = spark.createDataFrame([(*p, "kept") for p in pages], "page_id long, url string, html string, digest string")
     web_archive.write_archives(table, str(tmp_path / "warc"))
     rows = web_archive.merge_index(web_archive.archive_runs(spark, str(tmp_path / "warc"))).collect()
-    found = {r["page_id"]: (r["payload_bytes"], r["payload_digest"], r["record_type"], r["refers_to"]) for r in rows}
+
     def expected(page, _, html):
         data = (html or "").encode()
-        first = 3 if html == long and page != 3 else None
-        return len(data), hashlib.sha256(data).hexdigest(), "revisit" if first else "response", first
-    assert found == {p[0]: expected(*p) for p in pages}
-    keys = [(r["url_key"], r["captured_at"], r["page_id"]) for r in rows]
-    assert keys == sorted(keys) and keys[-1][0].startswith("urn:page") or keys == sorted(keys)
+        first = 3 if html == long and page not in (3, None) else None
+        return page, len(data), hashlib.sha256(data).hexdigest(), "revisit" if first else "response", first
+
+    found = [(r["page_id"], r["payload_bytes"], r["payload_digest"], r["record_type"], r["refers_to"]) for r in rows]
+    assert sorted(found, key=str) == sorted([expected(*p) for p in pages], key=str)
+    keys = [(r["url_key"], r["captured_at"], r["page_id"] is not None, r["page_id"] or 0) for r in rows]
+    assert keys == sorted(keys)
+    names = set()
+    for r in rows:
+        # One record is read by its offset alone.
+        with open(r["archive"].removeprefix("file:"), "rb") as archive:
+            archive.seek(r["record_offset"])
+            fields, _, payload = web_archive.read_record(gzip.decompress(archive.read(r["record_length"])))
+        names.add(fields["WARC-Record-ID"])
+        assert ("WARC-Profile" in fields) == (r["record_type"] == "revisit")
+        assert len(payload) == (r["payload_bytes"] if r["record_type"] == "response" else 0)
+    assert len(names) == len(pages) and {fields.get("WARC-Refers-To")} <= names | {None}
+    web_archive.write_archives(table.limit(0), str(tmp_path / "none"))
+    assert web_archive.merge_index(web_archive.archive_runs(spark, str(tmp_path / "none"))).count() == 0
+
+
+def test_one_large_and_many_small_sources_are_queued_evenly(spark):
+    rows = [(i, "w " * 9, "large", 1, "x") for i in range(3000)] + [(5000 + i, "w " * 9, f"s{i % 1000}", 1, "x") for i in range(3000)]
+    rows += [(None, f"w {i} " * 5, "nameless", 1, "x") for i in range(600)]
+    sized = source_mix._sized(spark.createDataFrame(rows, DOCUMENT), 1)
+    mixed = source_mix.mix_documents(spark.createDataFrame(rows, DOCUMENT)).toPandas()
+    totals = mixed.assign(taken=mixed["size"] * mixed["copies"]).groupby("source").agg(target=("target", "first"), taken=("taken", "sum"))
+    assert (abs(totals["taken"] - totals["target"]) <= 20).all()
+    assert sized.where("source = 'nameless'").select("key").distinct().count() == 600
 
 
 def test_runs_are_merged_in_order():
