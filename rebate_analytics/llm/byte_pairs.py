@@ -17,6 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -188,6 +189,12 @@ class PrefixEncoder:
             end -= len(self.tokens[ids[-1]])
         return b"".join(map(PACKED, reversed(ids)))
 
+    def release(self) -> None:
+        """Give back the memory of values that were not used lately, and what Arrow holds of batches that are gone."""
+        for memory in (self.words, self.prefixes, self.pairs):
+            memory.earlier = {}
+        pa.default_memory_pool().release_unused()
+
     def encode(self, text: str | None) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers; none for null."""
         for memory in (self.words, self.prefixes, self.pairs):
@@ -221,6 +228,8 @@ def _on_values(spark: SparkSession, rank_file: str, kind: str, apply: Callable[[
         encoder = _encoder(shared.value)
         for values in batches:
             yield apply(encoder, values)
+        # The worker stays for later tasks, which may need the memory for something else.
+        encoder.release()
 
     return run
 

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rebate_analytics.llm.byte_pairs import RANK_FILE, encode_column
@@ -101,8 +101,8 @@ def write_token_shards(docs: DataFrame, path: str, ids: str = "ids", id_bytes: i
     pieces = docs.select(ids).mapInPandas(cut, "slot long, begin long, piece binary")
     shards = -(-sequences // shard_sequences)
     ranged = (pieces.withColumn("shard", F.floor(F.col("slot") / shard_sequences).cast("int"))
-              .repartitionByRange(max(1, shards), "shard"))
-    # Grouping by shard first keeps the ranges, so nothing is shuffled again. A slot's pieces are one record together.
+              .repartitionById(max(1, shards), F.col("shard")))
+    # Rows grouped by shard and slot are where they belong, so nothing is shuffled again. A slot's pieces are one record together.
     parts = F.array_sort(F.collect_list(F.struct("begin", "piece")))
     record = F.aggregate(parts["piece"], F.lit(b""), lambda whole, part: F.concat(whole, part))
     records = ranged.groupBy("shard", "slot").agg(record.alias("record")).sortWithinPartitions("shard", "slot")
@@ -116,22 +116,20 @@ def read_token_shards(spark: SparkSession, path: str, id_bytes: int = 1, sequenc
                       shard_sequences: int = SHARD_SEQUENCES) -> DataFrame:
     """Every record of the shards in ``path``: ``slot``, ``shard``, ``byte_offset`` in its file and packed ``ids``."""
     stride = sequence_ids * id_bytes + len(GUARD)
+
+    def records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for shard, content in zip(batch["shard"], batch["content"]):
+                offsets = np.arange(0, len(content), stride)
+                if len(content) % stride or any(content[i + stride - 1:i + stride] != GUARD.encode() for i in offsets):
+                    raise ValueError(f"shard {shard} is damaged")
+                yield pd.DataFrame({
+                    "slot": shard * shard_sequences + offsets // stride, "shard": shard, "byte_offset": offsets,
+                    "ids": [content[i:i + stride - 1] for i in offsets]})
+
     files = spark.read.format("binaryFile").load(path).select(
-        F.regexp_extract("path", r"shard=(\d+)", 1).cast("int").alias("shard"), "content", "length")
-    count = (F.col("length") / stride).cast("long")
-
-    def record(number: Column) -> Column:
-        offset = number * stride
-        guard = F.substring("content", (offset + stride).cast("int"), F.lit(1))
-        ids = F.when(guard == F.lit(GUARD.encode()), F.substring("content", (offset + 1).cast("int"), F.lit(stride - 1)))
-        return F.struct((F.col("shard").cast("long") * shard_sequences + number).alias("slot"), offset.alias("byte_offset"),
-                        F.coalesce(ids, damaged).alias("ids"))
-
-    damaged = F.raise_error(F.concat(F.lit("damaged shard "), "shard")).cast("binary")
-    numbers = F.when(F.col("length") % stride == 0, F.sequence(F.lit(0).cast("long"), count - 1)).otherwise(
-        F.raise_error(F.concat(F.lit("damaged shard "), "shard")).cast("array<bigint>"))
-    return (files.where("length > 0").select("shard", F.inline(F.transform(numbers, record)))
-            .select("slot", "shard", "byte_offset", "ids"))
+        F.regexp_extract("path", r"shard=(\d+)", 1).cast("int").alias("shard"), "content")
+    return files.mapInPandas(records, "slot long, shard int, byte_offset long, ids binary")
 
 
 def tokenized_shards(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
