@@ -1,4 +1,4 @@
-"""Month-end figures of scan payout: what is still owed, and what late lines will add.
+"""Month-end figures: what is still owed or awaits approval, and what late lines will add.
 
 Lines are summed per site or budget month, month and check before anything
 else happens, so the balances and estimates are worked out on a few rows per month.
@@ -10,6 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rebate_analytics.functions.periods import month_key
+from rebate_analytics.functions.workflow import FINAL_ROLE, approval_flags, is_pending, status_from_flags
+from rebate_analytics.operators.history import one_row_per_key
+from rebate_analytics.plans.approvals import APPROVAL_STATUS_SQL, APPROVED
 from rebate_analytics.plans.payout_checks import line_facts
 from rebate_analytics.sources.tables import Tables
 
@@ -41,6 +44,39 @@ def rebate_liability_rollforward(spark: SparkSession, data_dir: str) -> DataFram
         "added", "paid", F.col("_closing").cast("decimal(28,2)").alias("closing"))
 
 
+def allowance_exposure_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Case-quantity allowances awaiting approval, per credit site from month to month.
+
+    An allowance is added when it is created. It leaves with its final approval
+    or its first refusal. One whose status is unknown, or that was decided at
+    an unknown time, has no place in any month and is left out.
+    """
+    t = Tables(spark, data_dir)
+    role, decision, at = F.col("role"), F.col("decision"), F.col("decided_at")
+    decided = approval_flags(t.approval, [
+        F.max(F.when((role == FINAL_ROLE) & (decision == "A"), at)).alias("approved_at"),
+        F.min(F.when(decision == "D", at)).alias("declined_at")])
+    amounts = (one_row_per_key(t.allowance_line, ["allowance_id", "line_no"]).groupBy("allowance_id")
+               .agg(F.sum("total_allowance").alias("amount")))
+    status = F.col("status")
+    allowances = (t.allowance.select("allowance_id", "credit_site_id", "created_at")
+                  .join(decided, "allowance_id", "left").join(amounts, "allowance_id", "left")
+                  .withColumn("status", status_from_flags())
+                  .withColumn("approved_at", F.when(status == APPROVED, F.col("approved_at")))
+                  .withColumn("declined_at", F.when(status.startswith("Declined"), F.col("declined_at")))
+                  .where(is_pending(status) | F.coalesce("approved_at", "declined_at").isNotNull()))
+    moves = F.array(*[F.struct(month_key(when).alias("month"), F.lit(name).alias("move")) for name, when in
+                      (("added", "created_at"), ("approved", "approved_at"), ("declined", "declined_at"))])
+    total = lambda name: F.coalesce(F.sum(F.when(F.col("move") == name, F.col("amount"))), F.lit(0)).cast("decimal(28,2)").alias(name)
+    months = (allowances.select("credit_site_id", "amount", F.inline(moves)).where("month IS NOT NULL")
+              .groupBy("credit_site_id", "month").agg(total("added"), total("approved"), total("declined")))
+    change = F.col("added") - F.col("approved") - F.col("declined")
+    closing = F.sum(change).over(Window.partitionBy("credit_site_id").orderBy("month"))
+    return months.withColumn("_closing", closing).select(
+        "credit_site_id", "month", (F.col("_closing") - change).cast("decimal(28,2)").alias("opening"),
+        "added", "approved", "declined", F.col("_closing").cast("decimal(28,2)").alias("closing"))
+
+
 def _months(month: Column) -> Column:
     """A month key as a number of months, for differences."""
     return F.floor(month / 100) * 12 + month % 100
@@ -80,7 +116,7 @@ def late_payout_estimate(spark: SparkSession, data_dir: str, as_of: int = LAST_C
         (F.col("loaded_payout").cast("double") * completion).alias("expected_payout"))
 
 
-# Reference SQL of the roll-forward, for tests.
+# Reference SQL of the roll-forwards, for tests.
 REBATE_LIABILITY_ROLLFORWARD_SQL = """
 WITH line AS (
     SELECT site_id, budget_month, coalesce(total_payout, 0) AS payout,
@@ -98,3 +134,30 @@ SELECT c.site_id, c.month,
        (SELECT sum(e.added - e.paid) FROM change e WHERE e.site_id = c.site_id AND e.month <= c.month) AS closing
 FROM change c
 """
+
+ALLOWANCE_EXPOSURE_ROLLFORWARD_SQL = f"""
+WITH line AS (
+    SELECT allowance_id, sum(total_allowance) AS amount FROM (SELECT DISTINCT * FROM allowance_line) GROUP BY 1),
+decided AS (
+    SELECT allowance_id, max(decided_at) FILTER (role = 'FA' AND decision = 'A') AS approved_at,
+           min(decided_at) FILTER (decision = 'D') AS declined_at
+    FROM approval GROUP BY 1),
+known AS (
+    SELECT credit_site_id, created_at, coalesce(amount, 0) AS amount, approval_status,
+           CASE WHEN approval_status = 'Approved' THEN approved_at
+                WHEN approval_status LIKE 'Declined%' THEN declined_at END AS left_at
+    FROM allowance JOIN ({APPROVAL_STATUS_SQL}) s USING (allowance_id)
+    LEFT JOIN decided USING (allowance_id) LEFT JOIN line USING (allowance_id)
+    WHERE approval_status LIKE 'Pending%' OR left_at IS NOT NULL),
+change AS (
+    SELECT credit_site_id, month, sum(added) AS added, sum(approved) AS approved, sum(declined) AS declined FROM (
+        SELECT credit_site_id, year(created_at) * 100 + month(created_at) AS month, amount AS added, 0 AS approved, 0 AS declined
+        FROM known
+        UNION ALL
+        SELECT credit_site_id, year(left_at) * 100 + month(left_at), 0, if(approval_status = 'Approved', amount, 0),
+               if(approval_status = 'Approved', 0, amount)
+        FROM known WHERE left_at IS NOT NULL)
+    GROUP BY ALL)
+SELECT credit_site_id, month, closing - added + approved + declined AS opening, added, approved, declined, closing
+FROM (SELECT *, sum(added - approved - declined) OVER (PARTITION BY credit_site_id ORDER BY month) AS closing FROM change)
+"""

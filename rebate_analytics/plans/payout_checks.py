@@ -34,7 +34,7 @@ def line_facts(t: Tables, lines: DataFrame | None = None) -> DataFrame:
     join, where they lie together, and the lines are shuffled once.
     """
     inv = t.customer_invoice.select("invoice_id", "site_id", "customer_type", "customer_id",
-                                    "supplier_no", "invoice_number", "status_code",
+                                    "payout_customer_id", "supplier_no", "invoice_number", "status_code",
                                     "invoice_date", "due_date", "budget_month",
                                     F.col("created_at").alias("invoice_created_at"))
     lines = t.payout_line if lines is None else lines

@@ -8,7 +8,7 @@ summed before anything is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rebate_analytics.functions.periods import month_key
@@ -120,6 +120,31 @@ def supplier_monthly_bill(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("bill_amount", (F.col("scan_amount") + F.col("allowance_amount")).cast("decimal(29,2)")))
 
 
+def customer_monthly_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each customer account received per month: scan payouts paid by check, and posted credits.
+
+    A payout goes to the invoice's payout customer, or to its customer where none is named.
+    ``received_to_date`` starts anew every calendar year.
+    """
+    t = Tables(spark, data_dir)
+    account = F.coalesce("payout_customer_id", "customer_id").alias("account_id")
+    # Summed per check before the checks are looked up.
+    scans = (line_facts(t, t.payout_line.where("ledger_id IS NOT NULL")).groupBy(account, "ledger_id")
+             .agg(F.count(F.lit(1)).alias("scan_lines"), _amount("total_payout"))
+             .join(t.account_ledger.select("ledger_id", "check_date"), "ledger_id"))
+    credits = one_row_per_key(t.credit_memo, ["entry_id"])
+    facts = _under_each_other(
+        scans.select("account_id", month_key("check_date").alias("month"), "scan_lines",
+                     F.col("total_payout").alias("scan_amount")),
+        credits.select(F.col("customer_id").alias("account_id"), month_key("posted_date").alias("month"),
+                       F.lit(1).alias("credit_entries"), F.col("amount").alias("credit_amount")))
+    this_year = Window.partitionBy("account_id", F.floor(F.col("month") / 100)).orderBy("month")
+    return (facts.groupBy("account_id", "month")
+            .agg(_number("scan_lines"), _amount("scan_amount"), _number("credit_entries"), _amount("credit_amount"))
+            .withColumn("received", (F.col("scan_amount") + F.col("credit_amount")).cast("decimal(29,2)"))
+            .withColumn("received_to_date", F.sum("received").over(this_year).cast("decimal(38,2)")))
+
+
 def upload_batch_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per processed upload batch: its claims, the payout that came of them and how much of that checks have paid.
 
@@ -200,6 +225,24 @@ SELECT supplier_id, month, sum(scan) AS scan_lines, coalesce(sum(scan_amount), 0
 FROM entry GROUP BY supplier_id, month
 """
 
+CUSTOMER_MONTHLY_STATEMENT_SQL = f"""
+WITH entry AS (
+    SELECT coalesce(payout_customer_id, customer_id) AS account_id, year(check_date) * 100 + month(check_date) AS month,
+           1 AS scan, total_payout AS scan_amount, 0 AS credit, NULL AS credit_amount
+    FROM {_LINES} JOIN customer_invoice USING (invoice_id) JOIN account_ledger USING (ledger_id)
+    UNION ALL
+    SELECT customer_id, year(posted_date) * 100 + month(posted_date), 0, NULL, 1, amount
+    FROM (SELECT DISTINCT * FROM credit_memo)),
+total AS (
+    SELECT account_id, month, sum(scan) AS scan_lines, coalesce(sum(scan_amount), 0) AS scan_amount,
+           sum(credit) AS credit_entries, coalesce(sum(credit_amount), 0) AS credit_amount
+    FROM entry GROUP BY account_id, month)
+SELECT *, scan_amount + credit_amount AS received,
+       (SELECT sum(e.scan_amount + e.credit_amount) FROM total e
+        WHERE e.account_id = t.account_id AND e.month // 100 = t.month // 100 AND e.month <= t.month) AS received_to_date
+FROM total t
+"""
+
 UPLOAD_BATCH_SETTLEMENT_SQL = f"""
 WITH claim AS (
     SELECT contract_id, invoice_number, max(batch_id) AS batch_id
