@@ -1,29 +1,29 @@
 """Near-duplicate documents by SimHash fingerprints, compared exactly in tiles.
 
-Fingerprints are sorted into tiles by the number of set bits in each of their
-four quarters. Two fingerprints differ in at least as many bits as these
-counts do, so tiles whose counts differ by more than the radius are never
-compared. The others are compared whole, by exclusive-or and bit counts.
+Fingerprints are cut into one piece more than the bits in which two may
+differ, so two near ones are equal in at least one piece. Only fingerprints that
+share a piece are compared, tile by tile, by exclusive-or and bit counts. A
+piece that very many share is tiled by the number of set bits, and tiles
+whose numbers differ by more than the radius are skipped.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import product
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rebate_analytics.llm.corpus import read_corpus, ship_package, stored
+from rebate_analytics.llm.corpus import read_corpus, ship_package, small_side, stored
 from rebate_analytics.operators.groups import connected_groups
 
 SHINGLE_WORDS = 3
 RADIUS = 3
 SEED = 42
-QUARTERS, QUARTER_BITS = 4, 16
+BITS = 64
 # Fingerprints in a tile at most; fuller tiles are cut into slices.
 TILE = 2048
 # Shingles whose hashes are taken apart at a time.
@@ -59,10 +59,13 @@ def fingerprint_column(text: str, shingle_words: int = SHINGLE_WORDS) -> Column:
     return fingerprints(text)
 
 
-def nearby_counts(radius: int) -> list[tuple[int, ...]]:
-    """Differences of quarter counts that add up to the radius at most, one of each pair of opposites."""
-    steps = range(-radius, radius + 1)
-    return [d for d in product(steps, repeat=QUARTERS) if sum(map(abs, d)) <= radius and d >= (0,) * QUARTERS]
+def pieces(radius: int) -> Column:
+    """The number and bits of each piece of ``fingerprint``, for two that differ in ``radius`` bits or fewer."""
+    cuts = [BITS * p // (radius + 1) for p in range(radius + 2)]
+    # All 64 bits are -1 as a signed number.
+    masks = [(1 << (end - start)) - 1 if end - start < BITS else -1 for start, end in zip(cuts, cuts[1:])]
+    return F.array(*[F.struct(F.lit(p).alias("piece"), F.shiftrightunsigned("fingerprint", start).bitwiseAND(F.lit(mask)).alias("bits"))
+                     for p, (start, mask) in enumerate(zip(cuts, masks))])
 
 
 def links_between(left: np.ndarray, right: np.ndarray, radius: int) -> Iterator[tuple[int, int]]:
@@ -84,19 +87,23 @@ def links_between(left: np.ndarray, right: np.ndarray, radius: int) -> Iterator[
 
 def near_links(fingerprints: DataFrame, radius: int = RADIUS) -> DataFrame:
     """Links (``a``, ``b``) that connect all distinct ``fingerprint`` values within ``radius`` bits of each other."""
-    counts = [F.bit_count(F.shiftright("fingerprint", QUARTER_BITS * q).bitwiseAND(F.lit((1 << QUARTER_BITS) - 1)))
-              for q in range(QUARTERS)]
-    tiled = fingerprints.withColumn("tile", F.array(*counts))
-    # There are at most 17 ** 4 tiles. Slices come from a hash, so that a full tile is never gathered to be cut.
-    sizes = tiled.groupBy("tile").agg(F.ceil(F.count(F.lit(1)) / TILE).alias("slices"))
-    sliced = tiled.join(F.broadcast(sizes), "tile").withColumn("slice", F.pmod(F.xxhash64("fingerprint"), "slices"))
-    tiles = stored(sliced.groupBy("tile", "slice").agg(F.collect_list("fingerprint").alias("values")))
-    steps = F.array(*[F.array(*map(F.lit, d)) for d in nearby_counts(radius)])
-    wanted = tiles.select(F.col("tile").alias("from_tile"), F.col("slice").alias("from_slice"),
-                          F.col("values").alias("left_values"), F.explode(steps).alias("step"))
-    wanted = wanted.withColumn("tile", F.zip_with("from_tile", "step", lambda a, b: a + b)).drop("step")
-    pairs = wanted.join(tiles, "tile").where(
-        (F.col("from_tile") != F.col("tile")) | (F.col("from_slice") <= F.col("slice")))
+    shared = ["piece", "bits"]
+    marked = fingerprints.select("fingerprint", F.bit_count("fingerprint").alias("ones"), F.inline(pieces(radius)))
+    counts = marked.groupBy(*shared, "ones").agg(F.count(F.lit(1)).alias("size"))
+    sharing = F.sum("size").over(Window.partitionBy(*shared))
+    full = stored(counts.withColumn("sharing", sharing).where(F.col("sharing") > TILE)
+                  .select(*shared, "ones", F.ceil(F.col("size") / TILE).alias("slices")))
+    # Slices come from a hash, so that a full tile is never gathered to be cut.
+    sliced = marked.join(small_side(full), [*shared, "ones"], "left").select(
+        "fingerprint", *shared, F.when(F.col("slices").isNotNull(), F.col("ones")).alias("ones"),
+        F.coalesce(F.pmod(F.xxhash64("fingerprint"), "slices"), F.lit(0)).alias("slice"))
+    tiles = stored(sliced.groupBy(*shared, "ones", "slice").agg(F.collect_list("fingerprint").alias("values"))
+                   .where(F.size("values") > F.when(F.col("ones").isNull(), 1).otherwise(0)))
+    alone = tiles.where("ones IS NULL").select(F.col("values").alias("left_values"), "values")
+    cut = tiles.where("ones IS NOT NULL")
+    wanted = cut.select(*shared, F.explode(F.sequence(F.lit(0), F.lit(radius))).alias("step"), F.col("slice").alias("from_slice"),
+                        F.col("values").alias("left_values"), (F.col("ones") + F.col("step")).alias("ones"))
+    pairs = alone.union(wanted.join(cut, [*shared, "ones"]).where("step > 0 OR from_slice <= slice").select("left_values", "values"))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -104,7 +111,7 @@ def near_links(fingerprints: DataFrame, radius: int = RADIUS) -> DataFrame:
                      for link in links_between(np.asarray(a, np.int64), np.asarray(b, np.int64), radius)]
             yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    return pairs.select("left_values", "values").mapInPandas(compare, "a long, b long")
+    return pairs.mapInPandas(compare, "a long, b long")
 
 
 def rooted_fingerprints(marked: DataFrame, value: Column, radius: int = RADIUS) -> DataFrame:
