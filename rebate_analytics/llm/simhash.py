@@ -74,14 +74,14 @@ def links_between(left: np.ndarray, right: np.ndarray, radius: int) -> Iterator[
     Of links that close a ring only some are given: what was connected stays
     connected, with fewer links than there are fingerprints.
     """
-    near = np.bitwise_count((left[:, None] ^ right[None, :]).view(np.uint64)) <= radius
+    unlike = left[:, None] ^ right[None, :]
+    near = (np.bitwise_count(unlike.view(np.uint64)) <= radius) & (unlike != 0)
     groups = np.arange(len(right))
     for i in np.flatnonzero(near.any(axis=1)):
         linked = np.flatnonzero(near[i])
         met, first = np.unique(groups[linked], return_index=True)
         for j in linked[first]:
-            if left[i] != right[j]:
-                yield int(left[i]), int(right[j])
+            yield int(left[i]), int(right[j])
         groups[np.isin(groups, met)] = met[0]
 
 
