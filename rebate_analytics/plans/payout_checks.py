@@ -31,13 +31,17 @@ def line_facts(t: Tables, lines: DataFrame | None = None) -> DataFrame:
     """Distinct payout lines, or those among ``lines``, with the columns of their invoice (inner join).
 
     Copies of a line name the same invoice, so they are dropped after the
-    join, where they lie together, and the lines are shuffled once.
+    join, where they lie together, and the lines are shuffled once. A task keeps
+    every line of its share in memory to find the copies, so the lines are dealt over
+    all shuffle partitions, which adaptive execution would join to fewer, large ones.
     """
     inv = t.customer_invoice.select("invoice_id", "site_id", "customer_type", "customer_id",
                                     "payout_customer_id", "supplier_no", "invoice_number", "status_code",
                                     "invoice_date", "due_date", "budget_month",
                                     F.col("created_at").alias("invoice_created_at"))
     lines = t.payout_line if lines is None else lines
+    parts = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lines = lines.where("invoice_id IS NOT NULL").repartition(parts, "invoice_id")
     return lines.join(inv, "invoice_id", "inner").dropDuplicates(["invoice_id", "payout_line_id"])
 
 
