@@ -56,6 +56,18 @@ def test_invoice_status_of_three_lines(spark):
     assert invoice_status.invoice_status(t, 202404, 202412).count() == 0
 
 
+def test_invoice_status_joins_lines_to_four_tables_only(spark, small_dir):
+    def joins_of_lines(plan) -> int:
+        """Joins that carry payout lines, each of which may have to shuffle all of them."""
+        below = plan.children()
+        own = plan.nodeName() == "Join" and "total_payout#" in plan.output().mkString(" ")
+        return own + sum(joins_of_lines(below.apply(i)) for i in range(below.size()))
+
+    report = invoice_status.invoice_status_report(spark, small_dir)
+    # Checks, invoices, program versions and items; names and batches belong to the invoice.
+    assert joins_of_lines(report._jdf.queryExecution().optimizedPlan()) == 4
+
+
 def test_payout_type(spark, small_dir):
     assert dict(monthly_payout.monthly_payout(spark, small_dir).dtypes)["sum_payout"] == "decimal(28,2)"
 
