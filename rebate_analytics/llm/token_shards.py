@@ -18,8 +18,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rebate_analytics.llm.byte_pairs import RANK_FILE, encode_column
-from rebate_analytics.llm.corpus import read_corpus, ship_package, stored
+from rebate_analytics.llm.batch_encoding import token_stream
+from rebate_analytics.llm.byte_pairs import RANK_FILE
+from rebate_analytics.llm.corpus import compressed, decompressed, read_corpus, ship_package, stored
 from rebate_analytics.session import fresh_path
 
 SEQUENCE_IDS = 4096
@@ -58,7 +59,7 @@ def feistel_slots(indexes: np.ndarray, size: int, key: int = PERMUTATION_KEY) ->
 
 def write_token_shards(docs: DataFrame, path: str, ids: str = "ids", id_bytes: int = 1,
                        sequence_ids: int = SEQUENCE_IDS, shard_sequences: int = SHARD_SEQUENCES,
-                       key: int = PERMUTATION_KEY) -> int:
+                       key: int = PERMUTATION_KEY, n_bytes: str | None = None) -> int:
     """Write the packed ids of all rows of ``docs`` to ``path`` and return the number of sequences.
 
     ``docs`` must give its rows in the same partitions and order each time, as files and
@@ -66,12 +67,14 @@ def write_token_shards(docs: DataFrame, path: str, ids: str = "ids", id_bytes: i
     one sequence to the next; null counts as no ids. The last sequence is filled up with bytes
     of ``END_OF_DOCUMENT``. Folder ``shard=N`` holds one file with slots ``N *
     shard_sequences`` onwards; a record is ``sequence_ids * id_bytes`` bytes
-    and the guard. The stream is shuffled once. An empty table writes no shards.
+    and the guard. The stream is shuffled once, compressed. An empty table writes no shards.
+    If the ids are compressed already, column ``n_bytes`` holds their sizes before, and no row is null.
     """
     spark = docs.sparkSession
     ship_package(spark)
     width = sequence_ids * id_bytes
-    lengths = docs.groupBy(F.spark_partition_id().alias("part")).agg(F.sum(F.octet_length(ids)).cast("long").alias("n"))
+    sizes = F.col(n_bytes) if n_bytes else F.octet_length(ids)
+    lengths = docs.groupBy(F.spark_partition_id().alias("part")).agg(F.sum(sizes).cast("long").alias("n"))
     # One number per partition of the input.
     starts, total = {}, 0
     for part, n in sorted(map(tuple, lengths.collect())):
@@ -80,32 +83,50 @@ def write_token_shards(docs: DataFrame, path: str, ids: str = "ids", id_bytes: i
     sequences = -(-total // width)
     shared = spark.sparkContext.broadcast(starts)
 
+    def streams(batches: Iterator[pd.DataFrame]) -> Iterator[bytes]:
+        for batch in batches:
+            if n_bytes:
+                # A compressed row may hold many texts, so rows are unpacked one at a time.
+                yield from map(decompressed, batch["ids"], batch["n"])
+            else:
+                yield b"".join(x for x in batch["ids"] if x is not None)
+
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         first, expected = shared.value.get(TaskContext.get().partitionId(), (0, 0))
         at = first
-        for batch in batches:
-            stream = b"".join(x for x in batch[ids] if x is not None)
+        for stream in streams(batches):
             edges = [at, *range((at // width + 1) * width, at + len(stream), width), at + len(stream)]
             if stream:
                 begins = np.array(edges[:-1])
                 yield pd.DataFrame({
-                    "slot": feistel_slots(begins // width, sequences, key), "begin": begins % width,
-                    "piece": [stream[a - at:b - at] for a, b in zip(edges, edges[1:])]})
+                    "slot": feistel_slots(begins // width, sequences, key), "begin": begins % width, "size": np.diff(edges),
+                    "piece": [compressed(stream[a - at:b - at]) for a, b in zip(edges, edges[1:])]})
             at += len(stream)
         if at != first + expected:
             raise RuntimeError("the rows of the input changed between two reads; store the table first")
         if expected and at == total and total % width:
             yield pd.DataFrame({"slot": feistel_slots(np.array([sequences - 1]), sequences, key), "begin": total % width,
-                                "piece": [END_OF_DOCUMENT * (width - total % width)]})
+                                "size": width - total % width, "piece": [compressed(END_OF_DOCUMENT * (width - total % width))]})
 
-    pieces = docs.select(ids).mapInPandas(cut, "slot long, begin long, piece binary")
+    def join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # A record's pieces follow each other, maybe into the next batch.
+        record = b""
+        for batch in batches:
+            whole = []
+            for shard, slot, size, piece in zip(batch["shard"], batch["slot"], batch["size"], batch["piece"]):
+                record += decompressed(piece, size)
+                if len(record) == width:
+                    whole.append((shard, slot, record))
+                    record = b""
+            if whole:
+                yield pd.DataFrame(whole, columns=["shard", "slot", "record"])
+
+    pieces = docs.select(F.col(ids).alias("ids"), sizes.alias("n")).mapInPandas(cut, "slot long, begin long, size long, piece binary")
     shards = -(-sequences // shard_sequences)
     ranged = (pieces.withColumn("shard", F.floor(F.col("slot") / shard_sequences).cast("int"))
               .repartitionById(max(1, shards), F.col("shard")))
-    # Rows grouped by shard and slot are where they belong, so nothing is shuffled again. A slot's pieces are one record together.
-    parts = F.array_sort(F.collect_list(F.struct("begin", "piece")))
-    record = F.aggregate(parts["piece"], F.lit(b""), lambda whole, part: F.concat(whole, part))
-    records = ranged.groupBy("shard", "slot").agg(record.alias("record")).sortWithinPartitions("shard", "slot")
+    records = (ranged.sortWithinPartitions("shard", "slot", "begin").select("shard", "slot", "size", "piece")
+               .mapInPandas(join, "shard int, slot long, record binary").sortWithinPartitions("shard", "slot"))
     # A text file holds the bytes of its strings as they are.
     (records.select("shard", F.col("record").cast("string").alias("value"))
      .write.partitionBy("shard").option("lineSep", GUARD).text(path))
@@ -135,12 +156,10 @@ def read_token_shards(spark: SparkSession, path: str, id_bytes: int = 1, sequenc
 def tokenized_shards(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write the token ids of all documents as shards, and list every sequence as read back from them."""
     rank_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE)
-    ids = encode_column(spark, rank_file, F.col("text"), SHARD_ID_BYTES)
-    ended = F.concat(ids, F.lit(bytearray(END_OF_DOCUMENT * SHARD_ID_BYTES)))
     # The writer reads the ids twice; encoding them is dear.
-    docs = stored(read_corpus(spark, sf_dir, "documents").select(ended.alias("ids")))
+    docs = stored(token_stream(read_corpus(spark, sf_dir, "documents"), rank_file, SHARD_ID_BYTES, END_OF_DOCUMENT * SHARD_ID_BYTES))
     path = fresh_path(spark, "token-shards")
-    if not write_token_shards(docs, path, id_bytes=SHARD_ID_BYTES):
+    if not write_token_shards(docs, path, id_bytes=SHARD_ID_BYTES, n_bytes="n_bytes"):
         return spark.createDataFrame([], "slot long, shard int, byte_offset long, n_ids int, ids_crc32 long")
     return read_token_shards(spark, path, id_bytes=SHARD_ID_BYTES).select(
         "slot", "shard", "byte_offset", (F.octet_length("ids") / SHARD_ID_BYTES).cast("int").alias("n_ids"),

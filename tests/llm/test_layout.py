@@ -8,11 +8,12 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from rebate_analytics.llm import byte_pairs, sharding, source_mix, token_shards, web_archive
+from rebate_analytics.llm import batch_encoding, byte_pairs, sharding, source_mix, token_shards, web_archive
 
 DOCUMENT = "doc_id long, text string, source string, size int, key string"
 
@@ -110,6 +111,25 @@ def test_token_shards_give_back_the_stream(spark, tmp_path):
     assert file.read_bytes()[10 * 129:10 * 129 + 128] == records[60]
 
 
+def test_a_batch_of_texts_is_encoded_like_single_texts(encoder):
+    random.seed(6)
+    parts = ["a", "b", "the", " the", "'s", "'t", "é", "中", "🙂", "12", "!", "...", " ", " ", " ", "  ", "\n", " \n", "\t", "\x1c", "\x85", "\u3000", "\0",
+             "ab" * 40, "x" * 20]
+    texts = ["".join(random.choices(parts, k=random.randrange(20))) for _ in range(5000)] + ["", None, " ", " a", "a "]
+    end = b"\xff" * 4
+    batch = batch_encoding.BatchEncoder(encoder, 4)
+    assert batch.encode(pa.array(texts), end) == b"".join(encoder.encode(text) + end for text in texts)
+    assert batch.encode(pa.array([None, ""])) == batch.encode(pa.array([], pa.string())) == b""
+
+
+def test_token_ids_are_stored_and_shuffled_in_less_room_than_they_take(spark, tmp_path):
+    text = " ".join(f"word{i % 900} of many" for i in range(3000))
+    docs = spark.createDataFrame([(text,)] * 50, "text string")
+    stream = batch_encoding.token_stream(docs, os.path.join(os.environ["TOKENIZER_DIR"], byte_pairs.RANK_FILE), 2, b"\xff\xff")
+    rows = stream.collect()
+    assert sum(len(r["ids"]) for r in rows) < sum(r["n_bytes"] for r in rows) / 2
+
+
 def test_shards_of_documents_hold_vocabulary_ids(spark, tmp_path, encoder, monkeypatch):
     texts = ["the quick brown fox", None, "", "日本 🙂\n"] + [f"text {i} of many" for i in range(2000)]
     docs = spark.createDataFrame([(i, text) for i, text in enumerate(texts)], "doc_id long, text string")
