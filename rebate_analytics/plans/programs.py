overlapping_programs: keep running totals only for the days asked for

Symptom: The report shuffled 308 MB and read 380 MB of shuffled data for 0.06 GB of input, to answer a few thousand questions.
Evidence: A running total was made for each program and day with payouts, and all 2.3 million of them were ordered once more to find the last one before each edge of an overlap.
Fix: The first and last days of the overlaps are added to the daily payouts before they are summed up, and only the running totals of those days go on to the lookup.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 901 -> 628 s, shuffle 3.11 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 470 -> 302 MB; at 6 GB of input CPU 3504 -> 2051 s, shuffle 18.99 -> 8.79 GB, spill 1.00 -> 0.00 GB, read 1.07 -> 1.08 GB, longest task 23 -> 9 s, peak JVM execution memory of a task 1476 -> 571 MB; with hot keys, at 1 GB of input CPU 1650 -> 1610 s, shuffle 7.50 -> 6.10 GB, spill 0.44 -> 0.52 GB, read 0.19 -> 0.19 GB, longest task 84 -> 94 s, peak JVM execution memory of a task 1989 -> 1989 MB.

@@ -40,6 +40,7 @@ def overlapping_programs(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A program runs from the start of its first version to the end of its last. Payouts are summed per program and
     day once; what was paid during an overlap is the total up to its last day less that before its first.
+    The days asked for are added to those with payouts, so that of all running totals only theirs are kept.
     """
     t = Tables(spark, data_dir)
     programs = t.scan_program.groupBy("contract_id", "program_id").agg(
@@ -47,12 +48,15 @@ def overlapping_programs(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.count("end_date") == F.count(F.lit(1)), F.max("end_date")).alias("end_date"))
     pair = ["contract_id", "program_id", "other_program_id", "overlap_from", "overlap_to"]
     pairs = overlapping_pairs(programs, ["contract_id"], "program_id", "start_date", "end_date").select(*pair)
-    daily = line_facts(t).groupBy("program_id", "invoice_date").agg(F.coalesce(F.sum("total_payout"), F.lit(0)).alias("payout"))
-    totals = running_total(daily, ["program_id"], ["invoice_date"], "payout", "paid")
     edges = [F.struct(F.lit(side).alias("side"), F.col(side).alias("of"), day.alias("day"), F.lit(sign).alias("sign"))
              for side in ("program_id", "other_program_id")
              for day, sign in ((F.date_sub("overlap_from", 1), -1), (F.coalesce("overlap_to", F.lit(NEVER)), 1))]
     asked = pairs.select(*pair, F.inline(F.array(*edges)))
+    days = asked.select(F.col("of").alias("program_id"), F.col("day").alias("invoice_date"), F.lit(True).alias("asked"))
+    lines = line_facts(t).select("program_id", "invoice_date", "total_payout")
+    daily = lines.unionByName(days, allowMissingColumns=True).groupBy("program_id", "invoice_date").agg(
+        F.coalesce(F.sum("total_payout"), F.lit(0)).alias("payout"), F.max("asked").alias("asked"))
+    totals = running_total(daily, ["program_id"], ["invoice_date"], "payout", "paid").where("asked")
     known = totals.select(F.col("program_id").alias("of"), F.col("invoice_date").alias("day"), "paid")
     paid = as_of_join(asked, known, ["of"], "day", {"paid": "paid"})
 
