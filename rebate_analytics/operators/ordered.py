overlapping_programs: shuffle daily payouts once less for running totals

Symptom: 172 MB were still shuffled and 209 MB read for 0.06 GB of input.
Evidence: Running totals and lookups of the last version work on pieces of a key. To hand what earlier pieces leave to later ones, all rows were shuffled for a join with a table of at most one row for each partition.
Fix: That table is broadcast. Its size depends on the number of partitions and not on the input.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 901 -> 628 s, shuffle 3.11 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 470 -> 302 MB; at 6 GB of input CPU 3504 -> 2051 s, shuffle 18.99 -> 8.79 GB, spill 1.00 -> 0.00 GB, read 1.07 -> 1.08 GB, longest task 23 -> 9 s, peak JVM execution memory of a task 1476 -> 571 MB; with hot keys, at 1 GB of input CPU 1650 -> 1610 s, shuffle 7.50 -> 6.10 GB, spill 0.44 -> 0.52 GB, read 0.19 -> 0.19 GB, longest task 84 -> 94 s, peak JVM execution memory of a task 1989 -> 1989 MB.

@@ -30,12 +30,12 @@ def _with_earlier(df: DataFrame, keys: Sequence[str], left: Column, carried: Col
     """Add ``_earlier``: ``carried`` over what the earlier pieces of a row's key ``left``; NULL in a first piece."""
     before = Window.partitionBy(*keys).orderBy(PIECE).rowsBetween(Window.unboundedPreceding, -1)
     pieces = df.groupBy(PIECE, *keys).agg(left.alias("_left")).withColumn("_earlier", carried.over(before))
-    # Most keys lie in one piece and need nothing carried.
+    # Only the first key of a piece can have begun in an earlier one, so there is at most one row for each partition.
     pieces = pieces.where("_earlier IS NOT NULL").select(*[F.col(c).alias(f"_of_{c}") for c in (PIECE, *keys)], "_earlier")
     same = F.col(PIECE) == F.col(f"_of_{PIECE}")
     for key in keys:
         same = same & F.col(key).eqNullSafe(F.col(f"_of_{key}"))
-    return df.join(pieces, same, "left").drop(*[f"_of_{c}" for c in (PIECE, *keys)])
+    return df.join(F.broadcast(pieces), same, "left").drop(*[f"_of_{c}" for c in (PIECE, *keys)])
 
 
 def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:

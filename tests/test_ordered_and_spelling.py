@@ -30,6 +30,17 @@ def test_running_total_of_a_hot_key(spark):
     assert got == expected
 
 
+def test_rows_are_not_shuffled_to_get_what_earlier_pieces_carry(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = spark.createDataFrame(hot_rows(1500), "k string, at int, id int, v long")
+        plan = running_total(df, ["k"], ["at", "id"], "v", "total")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_as_of_join_finds_the_last_version(spark):
     facts, versions = hot_rows(1200), hot_rows(80)
     df = spark.createDataFrame(facts, "k string, at int, id int, v long")
