@@ -1,11 +1,12 @@
 """Monthly payout: units, program rate and payout per contract, site, supplier,
 item, payout customer and budget month, with supplier fiscal-year labels.
 
-Plan shape: facts (payout lines of invoices at the report sites from a first
-month on) are first reduced by a partial aggregation on the keys the lookups
-use (site, month, payout customer, item, program version, supplier number and
-the admin amount). The dimension joins then run on that much smaller
-intermediate instead of on every line, and a second aggregation produces the
+Plan shape: the payout customer depends on the invoice alone, so invoices get
+its name before their lines join. Facts (payout lines of invoices at the report
+sites from a first month on) are then reduced by a partial aggregation on the
+keys the other lookups use (site, month, customer name, item, program version,
+supplier number and the admin amount). Those dimension joins run on that much
+smaller intermediate instead of on every line, and a second aggregation produces the
 report's groups. Sums stay exact: units and payout add up across the two
 steps, and the program pay rate is counted once per fact by multiplying it
 with the number of facts behind each partial row.
@@ -41,20 +42,20 @@ def monthly_payout_frame(t, month_from: int = DEFAULT_RULES.monthly_payout_from,
                 .where(F.col("site_id").isin(list(rules.report_sites))
                        & (F.col("budget_month") >= F.lit(month_from)))
                 .select("invoice_id", "site_id", "budget_month", "payout_customer_id", "supplier_no"))
+    invoices = lookup(invoices, t["party"], [("site_id", "site_id"), ("payout_customer_id", "party_id")],
+                      {"customer_name": "name"}, how="inner",
+                      dim_filter=F.col("party_kind") == F.lit(rules.payout_customer_kind))
     lines = t["payout_line"].select("invoice_id", "item_id", "program_id", "program_sk",
                                     "total_units", "admin_charge", "total_payout")
     facts = invoices.join(lines, "invoice_id", "inner").withColumn(
         "admin_amount", F.col("total_units") * F.col("admin_charge"))
-    partial_keys = ["site_id", "budget_month", "payout_customer_id", "item_id", "program_id",
+    partial_keys = ["site_id", "budget_month", "customer_name", "item_id", "program_id",
                     "program_sk", "supplier_no", "admin_amount"]
     partial = facts.groupBy(*partial_keys).agg(
         F.sum("total_units").alias("units"),
         F.sum("total_payout").alias("payout"),
         F.count(F.lit(1)).alias("facts"))
 
-    partial = lookup(partial, t["party"], [("site_id", "site_id"), ("payout_customer_id", "party_id")],
-                     {"customer_name": "name"}, how="inner",
-                     dim_filter=F.col("party_kind") == F.lit(rules.payout_customer_kind))
     partial = lookup(partial, t["item_site"], [("site_id", "site_id"), ("item_id", "item_id")],
                      {"item_description": "description", "size": "size", "brand": "brand_name"},
                      how="inner")
